@@ -4,6 +4,7 @@ from punctual.functions.archives import base_name, member_name, output_name, wal
 from punctual.functions.calendar import departure_hour, month_start, weekday_name
 from punctual.functions.predicates import between_airports, completed, from_airports, not_cancelled
 from punctual.functions.rawcsv import (
+    checked_text_columns,
     csv_fields,
     field_at,
     field_count,
@@ -20,6 +21,7 @@ __all__ = [
     "base_name",
     "between_airports",
     "completed",
+    "checked_text_columns",
     "csv_fields",
     "departure_hour",
     "field_at",

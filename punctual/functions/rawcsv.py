@@ -54,7 +54,7 @@ def field_at(fields: Column | str, position: int) -> Column:
 
 def parse_date(text: Column) -> Column:
     """A valid yyyy-MM-dd date, else null (empty text included)."""
-    return F.when(text.rlike(DATE_PATTERN), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def parse_int(text: Column) -> Column:
@@ -89,13 +89,24 @@ def typed_flight_columns(fields: Column | str) -> list[Column]:
     ]
 
 
-def has_bad_value(fields: Column | str) -> Column:
-    """True when a non-empty date, time, delay or flag field does not parse."""
+def checked_text_columns(fields: Column | str) -> list[Column]:
+    """The date, time, delay and flag fields as text, named `_check_<pos>`,
+    for `has_bad_value` to test."""
+    return [
+        field_at(fields, p).alias(f"_check_{p}")
+        for p, kind in zip(RAW_POSITIONS, RAW_KINDS)
+        if kind != "text"
+    ]
+
+
+def has_bad_value() -> Column:
+    """True when a non-empty date, time, delay or flag field does not parse.
+    Reads the `_check_<pos>` columns of `checked_text_columns`."""
     checks = []
     for p, kind in zip(RAW_POSITIONS, RAW_KINDS):
         if kind == "text":
             continue
-        text = field_at(fields, p)
+        text = F.col(f"_check_{p}")
         checks.append((text != F.lit("")) & _PARSERS[kind](text).isNull())
     out = checks[0]
     for c in checks[1:]:

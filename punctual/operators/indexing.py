@@ -7,6 +7,10 @@ number in its upper bits and the position inside the partition in its lower
 33 bits.  Per-partition row counts (one row per partition, so their size is
 bounded by the partition count) give each partition its starting offset,
 which is broadcast back.
+
+The numbered rows are checkpointed once (to the shared checkpoint folder),
+so the counts and the numbering read the very same partitioning: two
+separate range shuffles could sample different split points.
 """
 
 from __future__ import annotations
@@ -16,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from punctual.session import checkpoint_root
+
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -30,9 +36,11 @@ def with_global_index(
     The order key must be unique; otherwise rows that tie may swap numbers
     between runs."""
     spark = df.sparkSession
+    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
-    tagged = ranged.withColumn("_row_id", F.monotonically_increasing_id()).select(
+    numbered = ranged.withColumn("_row_id", F.monotonically_increasing_id()).checkpoint(eager=True)
+    tagged = numbered.select(
         "*",
         F.shiftright("_row_id", 33).alias("_part"),
         F.col("_row_id").bitwiseAND(F.lit(_LOW_BITS)).alias("_local"),
