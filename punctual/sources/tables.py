@@ -31,3 +31,11 @@ def register_flights(flights: DataFrame, name: str = "ontime") -> DataFrame:
     """Expose the flight table to SQL under a session view name."""
     flights.createOrReplaceTempView(name)
     return flights
+
+
+def table_stream_path(data_dir: str, name: str) -> str:
+    """A path pattern the file stream source accepts for a named table,
+    whether the table is one Parquet file or a folder of them.  The file
+    stream source needs a folder or a pattern, not a single file; the
+    one-letter class matches only the table's own name."""
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
