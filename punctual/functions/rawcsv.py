@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from punctual.schema import FLIGHT_COLUMNS, RAW_KINDS, RAW_POSITIONS
 
-# One field per match: either a quoted field (doubled quotes allowed inside,
-# written as an unrolled loop so long fields need no backtracking stack) or
-# a run of non-comma characters.  Each match starts at the line start or
-# just after a separating comma.
-FIELD_PATTERN = r'(?:^|,)("[^"]*(?:""[^"]*)*"|[^,]*)'
+# One field per match: a comma, then either a quoted field (doubled quotes
+# allowed inside, written as an unrolled loop so long fields need no
+# backtracking stack) or a run of non-comma characters.  The line is split
+# with a comma put in front of it, so every field, the first included, is
+# preceded by one and no match is ever empty (regex engines skip ahead after
+# an empty match, which would drop an empty first field).
+FIELD_PATTERN = r',("[^"]*(?:""[^"]*)*"|[^,]*)'
 
 # Shapes a value must have before it is cast: a yyyy-MM-dd date, a base-ten
 # integer, a plain decimal number.
@@ -32,7 +34,7 @@ def _col(c: Column | str) -> Column:
 
 def csv_fields(line: Column | str) -> Column:
     """The line's fields as an array of raw text, enclosing quotes kept."""
-    return F.regexp_extract_all(_col(line), F.lit(FIELD_PATTERN), F.lit(1))
+    return F.regexp_extract_all(F.concat(F.lit(","), _col(line)), F.lit(FIELD_PATTERN), F.lit(1))
 
 
 def field_count(fields: Column | str) -> Column:

@@ -178,3 +178,21 @@ def connected_components(flights: DataFrame) -> DataFrame:
         if changed == 0:
             break
     return labels
+
+
+# Reference SQL for reachability from CMI over legs of flights not
+# cancelled: a breadth-first walk as a recursive query, bounded by the
+# number of airports (no shortest path is longer).
+AIRPORT_REACHABILITY_SQL = """
+WITH RECURSIVE legs AS (
+  SELECT DISTINCT origin AS src, dest AS dst FROM flights
+  WHERE cancelled = 0 AND origin IS NOT NULL AND dest IS NOT NULL
+),
+walk(airport, hops) AS (
+  SELECT 'CMI', 0 WHERE EXISTS (SELECT 1 FROM flights WHERE origin = 'CMI' OR dest = 'CMI')
+  UNION
+  SELECT l.dst, w.hops + 1 FROM walk w JOIN legs l ON l.src = w.airport
+  WHERE w.hops < (SELECT count(*) FROM (SELECT src FROM legs UNION SELECT dst FROM legs))
+)
+SELECT airport, CAST(min(hops) AS INTEGER) AS hops FROM walk GROUP BY airport ORDER BY hops, airport
+"""

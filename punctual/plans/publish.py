@@ -125,3 +125,22 @@ def lookup_carriers_by_route(
     )
     return best.select("rank", "origin", "dest", "carrier", "avg_delay")
 
+
+
+# Reference SQL for the default lookups (origin LAX; route LAX to SFO).
+KEYED_LOOKUP_ORIGIN_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY avg_delay NULLS LAST, carrier NULLS LAST) AS INTEGER) AS rank,
+       origin, carrier, avg_delay
+FROM (SELECT origin, carrier, avg(dep_delay) AS avg_delay FROM flights
+      WHERE cancelled = 0 AND origin = 'LAX' GROUP BY origin, carrier)
+ORDER BY rank LIMIT 10
+"""
+
+KEYED_LOOKUP_ROUTE_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY avg_delay NULLS LAST, carrier NULLS LAST) AS INTEGER) AS rank,
+       origin, dest, carrier, avg_delay
+FROM (SELECT origin, dest, carrier, avg(arr_delay) AS avg_delay FROM flights
+      WHERE cancelled = 0 AND diverted = 0 AND origin = 'LAX' AND dest = 'SFO'
+      GROUP BY origin, dest, carrier)
+ORDER BY rank LIMIT 10
+"""

@@ -22,3 +22,12 @@ def write_compact(flights: DataFrame, path: str, partition_by: str | None = None
 def read_compact(spark: SparkSession, path: str) -> DataFrame:
     """Compact CSV with the fixed flight schema, never inferred."""
     return spark.read.schema(FLIGHT_SCHEMA).options(header=False, **CSV_TEXT_OPTIONS).csv(path)
+
+
+# Reference SQL: the flight table, with empty text allowed to read back null.
+COMPACT_CSV_ROUNDTRIP_SQL = """
+SELECT flight_date, NULLIF(carrier, '') AS carrier, NULLIF(flight_num, '') AS flight_num,
+       NULLIF(origin, '') AS origin, NULLIF(dest, '') AS dest, dep_time, dep_delay,
+       arr_time, arr_delay, cancelled, diverted
+FROM flights
+"""

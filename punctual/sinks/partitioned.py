@@ -36,3 +36,9 @@ def read_by_month(spark: SparkSession, path: str, month: str | None = None) -> D
     if month is not None:
         table = table.where(F.col("month") == F.lit(month).cast("date"))
     return table
+
+
+# Reference SQL: every flight with its month.
+FLIGHTS_PARTITIONED_WRITE_SQL = """
+SELECT *, CAST(date_trunc('month', flight_date) AS DATE) AS month FROM flights
+"""

@@ -187,3 +187,18 @@ def archive_report(lines: DataFrame) -> DataFrame:
         .otherwise(F.lit("ok"))
     )
     return per_file.select("path", status.alias("status"), "rows", "short_rows")
+
+
+# Reference SQL over an `ontime_archives` view.
+ARCHIVE_MEMBER_NAME_SQL = """
+SELECT path, string_split(path, '/')[-1] AS base_name,
+       replace(string_split(path, '/')[-1], '.zip', '.csv') AS member_name
+FROM ontime_archives
+"""
+
+ARCHIVE_OUTPUT_INDEX_SQL = """
+SELECT path, walk_index, 'On_Time_Filtered_' || printf('%04d', walk_index) || '.csv' AS output_name
+FROM (SELECT path, CAST(row_number() OVER (ORDER BY string_split(path, '/')) - 1 AS BIGINT) AS walk_index
+      FROM ontime_archives)
+ORDER BY walk_index
+"""

@@ -113,3 +113,56 @@ def validated_ingest(lines: DataFrame, quarantine_path: str) -> tuple[DataFrame,
         "path", "line_no", *typed_flight_columns("fields")
     )
     return checked.select("path", "line_no", "field_count", "status"), records
+
+
+# --------------------------------------------------------------------------
+# Reference SQL over an `ontime_lines` view, stating the same results.
+
+_SPLIT_SQL = """
+  SELECT path, line_no,
+         regexp_extract_all(',' || line, ',("[^"]*(?:""[^"]*)*"|[^,]*)', 1) AS f
+  FROM ontime_lines WHERE line_no > 1
+"""
+
+
+def _unquoted_sql(position: int) -> str:
+    item = f"f[{position + 1}]"
+    return (
+        f"CASE WHEN {item} LIKE '\"%\"' THEN replace({item}[2:-2], '\"\"', '\"') ELSE {item} END"
+    )
+
+
+def _typed_sql(position: int, kind: str) -> str:
+    text = _unquoted_sql(position)
+    if kind == "date":
+        return f"CASE WHEN regexp_full_match({text}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN CAST(try_strptime({text}, '%Y-%m-%d') AS DATE) END"
+    if kind == "int":
+        return f"CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+') THEN TRY_CAST({text} AS INTEGER) END"
+    if kind == "decimal":
+        return f"CASE WHEN regexp_full_match({text}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') THEN TRY_CAST({text} AS DOUBLE) END"
+    return f"NULLIF({text}, '')"
+
+
+def _raw_sql() -> tuple[str, str, str]:
+    from punctual.schema import FLIGHT_COLUMNS, RAW_KINDS, RAW_POSITIONS
+
+    text_cols = ",\n  ".join(f"{_unquoted_sql(p)} AS {n}" for n, p in zip(FLIGHT_COLUMNS, RAW_POSITIONS))
+    typed_cols = ",\n  ".join(
+        f"{_typed_sql(p, k)} AS {n}" for n, p, k in zip(FLIGHT_COLUMNS, RAW_POSITIONS, RAW_KINDS)
+    )
+    bad = " OR ".join(
+        f"({_unquoted_sql(p)} <> '' AND {_typed_sql(p, k)} IS NULL)"
+        for p, k in zip(RAW_POSITIONS, RAW_KINDS)
+        if k != "text"
+    )
+    projection = f"SELECT path, line_no,\n  {text_cols},\n  CAST(len(f) AS INTEGER) AS field_count\nFROM ({_SPLIT_SQL})"
+    typed = f"SELECT path, line_no,\n  {typed_cols}\nFROM ({_SPLIT_SQL})"
+    validation = (
+        f"SELECT path, line_no, CAST(len(f) AS INTEGER) AS field_count,\n"
+        f"  CASE WHEN len(f) < 44 THEN 'short_row' WHEN coalesce({bad}, false) THEN 'bad_value' ELSE 'ok' END AS status\n"
+        f"FROM ({_SPLIT_SQL})"
+    )
+    return projection, typed, validation
+
+
+RAW_FIELD_PROJECTION_SQL, RAW_LINES_INGEST_SQL, RAW_RECORD_VALIDATION_SQL = _raw_sql()

@@ -90,3 +90,12 @@ def watermarked_daily_traffic(flights: DataFrame, delay: str = "30 days") -> Dat
 def typed_lines(lines: DataFrame) -> DataFrame:
     """Typed flight records of streamed raw lines, header lines dropped."""
     return R.raw_lines_ingest(lines)
+
+
+# Reference SQL for the final state of the daily airport traffic stream.
+DAILY_AIRPORT_TRAFFIC_SQL = """
+SELECT flight_date, airport, CAST(count(airport) AS BIGINT) AS flights
+FROM (SELECT flight_date, origin AS airport FROM flights
+      UNION ALL SELECT flight_date, dest FROM flights)
+GROUP BY flight_date, airport
+"""
