@@ -117,9 +117,12 @@ def departure_delay_model(
     ).withColumnRenamed("dep_delay", "label")
     train, test, n_train, n_test = _split(examples, split_date)
     assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORIES], outputCol="features")
-    model = Pipeline(
-        stages=_encoders(CATEGORIES) + [assembler, LinearRegression(maxIter=50, regParam=1e-3)]
-    ).fit(train)
+    # Ridge on the raw indicator scale: every airport, carrier and hour is
+    # shrunk towards the mean equally, so a code seen on few flights cannot
+    # take a large coefficient (standardising would scale rare indicators
+    # up and leave them nearly unpenalised).
+    regression = LinearRegression(maxIter=50, regParam=1.0, standardization=False)
+    model = Pipeline(stages=_encoders(CATEGORIES) + [assembler, regression]).fit(train)
     model.write().overwrite().save(model_path)
     scored = PipelineModel.load(model_path).transform(test)
     mean = train.agg(F.avg("label")).first()[0]

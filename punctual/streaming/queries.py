@@ -76,7 +76,11 @@ def daily_airport_traffic(flights: DataFrame) -> DataFrame:
 def watermarked_daily_traffic(flights: DataFrame, delay: str = "30 days") -> DataFrame:
     """Departures plus arrivals per day and airport with an event-time
     watermark: records dated more than `delay` before the newest date seen
-    are dropped, and the state of days behind the watermark is released."""
+    are dropped, and the state of days behind the watermark is released.
+
+    As everywhere in Spark, a micro-batch drops late records against the
+    watermark the previous batch ended with, so records are never dropped
+    while within `delay` and are dropped from the batch after next."""
     dated = flights.withColumn("event_time", F.col("flight_date").cast("timestamp"))
     return (
         dated.withWatermark("event_time", delay)
