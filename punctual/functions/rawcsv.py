@@ -37,6 +37,17 @@ def csv_fields(line: Column | str) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), _col(line)), F.lit(FIELD_PATTERN), F.lit(1))
 
 
+def fields_with_at_least(line: Column | str, minimum: int) -> Column:
+    """Generator of the line's split fields when it has at least `minimum`
+    of them, and of nothing otherwise; use it in `select` to keep only
+    such records.
+
+    A `where` on the field count would be pushed below the projection that
+    splits the line, making Spark split every line twice; a generator keeps
+    the split in one place."""
+    return F.explode(F.filter(F.array(csv_fields(line)), lambda f: F.size(f) >= minimum))
+
+
 def field_count(fields: Column | str) -> Column:
     """Number of fields of a split line."""
     return F.size(_col(fields)).cast("int")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punctual.functions.archives import base_name, member_name, output_name, walk_order_key
-from punctual.functions.rawcsv import csv_fields, field_count, typed_flight_columns
+from punctual.functions.rawcsv import csv_fields, field_count, fields_with_at_least, typed_flight_columns
 from punctual.operators.indexing import with_global_index
 from punctual.schema import MIN_RAW_FIELDS
 
@@ -66,16 +66,22 @@ def archive_output_index(archives: DataFrame) -> DataFrame:
     return indexed.select("path", "walk_index", output_name("walk_index").alias("output_name"))
 
 
-def archive_lines(archives: DataFrame, max_lines: int = 65536, partitions: int | None = None) -> DataFrame:
+def archive_lines(
+    archives: DataFrame,
+    partitions: int | None = None,
+    block_bytes: int = 4 << 20,
+) -> DataFrame:
     """Decoded lines of every archive with a per-file status marker.
 
     Rows: `path`, `status` (set on the file's marker row only), `line_no`
     (physical line within the member) and `line`.  One marker row per file
     holds its status; a readable member then gives one row per non-empty
-    line after its header.  Output batches hold at most `max_lines` lines,
-    so memory stays bounded however large a member is.  `partitions`
-    spreads the archives over that many tasks first, by a hash of the path,
-    when the scan itself yields too few tasks.
+    line after its header.  The member is read in blocks of `block_bytes`,
+    each becoming one Arrow batch, so memory stays bounded however large a
+    member is, and numbering, stripping and filtering of lines are
+    vectorised Arrow compute calls.  `partitions` spreads the archives over
+    that many tasks first, by a hash of the path, when the scan itself
+    yields too few tasks.
 
     The decoder is a closure over the standard library and pyarrow only, so
     executors need nothing of this package installed to run it."""
@@ -89,27 +95,30 @@ def archive_lines(archives: DataFrame, max_lines: int = 65536, partitions: int |
         import zipfile
 
         import pyarrow as pa
+        import pyarrow.compute as pc
 
-        out_schema = pa.schema(
+        schema = pa.schema(
             [("path", pa.string()), ("status", pa.string()), ("line_no", pa.int64()), ("line", pa.string())]
         )
-        paths, statuses, numbers, texts = [], [], [], []
-
-        def flush():
-            out = pa.RecordBatch.from_arrays(
-                [
-                    pa.array(paths, pa.string()),
-                    pa.array(statuses, pa.string()),
-                    pa.array(numbers, pa.int64()),
-                    pa.array(texts, pa.string()),
-                ],
-                schema=out_schema,
+
+        def marker(path, status):
+            return pa.RecordBatch.from_arrays(
+                [pa.array([path], pa.string()), pa.array([status], pa.string()),
+                 pa.nulls(1, pa.int64()), pa.nulls(1, pa.string())],
+                schema=schema,
+            )
+
+        def lines(path, block, first_number):
+            texts = pa.array(block.decode("utf-8", errors="replace").split("\n"), pa.string())
+            numbers = pa.array(range(first_number, first_number + len(texts)), pa.int64())
+            texts = pc.replace_substring_regex(texts, pattern="\r$", replacement="")
+            keep = pc.and_(pc.greater(numbers, 1), pc.greater(pc.utf8_length(texts), 0))
+            texts, numbers = texts.filter(keep), numbers.filter(keep)
+            n = len(texts)
+            batch = pa.RecordBatch.from_arrays(
+                [pa.array([path] * n, pa.string()), pa.nulls(n, pa.string()), numbers, texts], schema=schema
             )
-            paths.clear()
-            statuses.clear()
-            numbers.clear()
-            texts.clear()
-            return out
+            return batch, first_number + len(keep)
 
         for batch in batches:
             path_col = batch.column("path")
@@ -128,35 +137,34 @@ def archive_lines(archives: DataFrame, max_lines: int = 65536, partitions: int |
                         # (bad CRC, truncated data) is rejected before any of
                         # its lines are emitted.
                         with archive.open(name) as member:
-                            while member.read(1 << 20):
+                            while member.read(block_bytes):
                                 pass
                 except Exception:
                     status = bad_archive
-                paths.append(path)
-                statuses.append(status)
-                numbers.append(None)
-                texts.append(None)
-                if status == read:
-                    with archive.open(name) as member:
-                        for number, raw in enumerate(member, start=1):
-                            if number == 1:
+                yield marker(path, status)
+                if status != read:
+                    continue
+                number = 1
+                tail = b""
+                with archive.open(name) as member:
+                    while True:
+                        chunk = member.read(block_bytes)
+                        data = tail + chunk
+                        if chunk:
+                            cut = data.rfind(b"\n")
+                            if cut < 0:
+                                tail = data
                                 continue
-                            if raw.endswith(b"\n"):
-                                raw = raw[:-1]
-                            if raw.endswith(b"\r"):
-                                raw = raw[:-1]
-                            if not raw:
-                                continue
-                            paths.append(path)
-                            statuses.append(None)
-                            numbers.append(number)
-                            texts.append(raw.decode("utf-8", errors="replace"))
-                            if len(paths) >= max_lines:
-                                yield flush()
-                if len(paths) >= max_lines:
-                    yield flush()
-        if paths:
-            yield flush()
+                            block, tail = data[:cut], data[cut + 1:]
+                        elif data:
+                            block, tail = data, b""
+                        else:
+                            break
+                        out, number = lines(path, block, number)
+                        if out.num_rows:
+                            yield out
+                        if not chunk:
+                            break
 
     return source.mapInArrow(decode, LINES_SCHEMA)
 
@@ -164,18 +172,21 @@ def archive_lines(archives: DataFrame, max_lines: int = 65536, partitions: int |
 def archive_records(lines: DataFrame) -> DataFrame:
     """Typed flight records of the decoded lines: one per record with at
     least 44 fields, with the archive's path; shorter records are skipped."""
-    split = lines.where(F.col("line").isNotNull()).select("path", csv_fields("line").alias("fields"))
-    return split.where(field_count("fields") >= MIN_RAW_FIELDS).select(
-        "path", *typed_flight_columns("fields")
+    split = lines.where(F.col("line").isNotNull()).select(
+        "path", fields_with_at_least("line", MIN_RAW_FIELDS).alias("fields")
     )
+    return split.select("path", *typed_flight_columns("fields"))
 
 
 def archive_report(lines: DataFrame) -> DataFrame:
     """One row per file: its status and how many records were kept and
     skipped as short.  A partial aggregate per task collapses each file's
     lines before the shuffle."""
-    count = F.when(F.col("line").isNotNull(), field_count(csv_fields("line")))
-    per_file = lines.groupBy("path").agg(
+    counted = lines.select(
+        "path", "status", F.when(F.col("line").isNotNull(), field_count(csv_fields("line"))).alias("_fields")
+    )
+    count = F.col("_fields")
+    per_file = counted.groupBy("path").agg(
         F.max("status").alias("_decoded"),
         F.count_if(count >= MIN_RAW_FIELDS).alias("rows"),
         F.count_if(count < MIN_RAW_FIELDS).alias("short_rows"),

@@ -60,7 +60,7 @@ def tree(tmp_dir):
     """An archive tree made up for the tests."""
     root = os.path.join(tmp_dir, "tree")
     files = {
-        "2008/m01.zip": zip_bytes({"m01.csv": member_text(GOLDEN_ROWS[:7]), "readme.html": "<p>x</p>"}),
+        "2008/m01.zip": zip_bytes({"m01.csv": member_text(GOLDEN_ROWS[:7]).replace("\n", "\r\n"), "readme.html": "<p>x</p>"}),
         "2008/late/m02.zip": zip_bytes({"m02.csv": member_text(GOLDEN_ROWS[7:]).replace("\n", "\n\n", 1)}),
         "2008/m03.zip": b"PK\x03\x04 this is not really a zip archive",
         "2008/m04.zip": zip_bytes({"other.csv": member_text(GOLDEN_ROWS[:2])}),
