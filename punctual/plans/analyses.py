@@ -269,6 +269,28 @@ ORDER BY dep_hour NULLS LAST
 # Delay rankings over two or three keys
 
 
+def mean_departure_delay_by_origin(
+    flights: DataFrame, entity: str, origins: Iterable[str] | None, with_count: bool
+) -> DataFrame:
+    """Unordered mean departure delay per (origin, entity) over flights not
+    cancelled; the base of the per-origin rankings and their top-k."""
+    cond = not_cancelled() if origins is None else not_cancelled() & from_airports(origins)
+    return mean_delay(flights.where(cond), ["origin", entity], "dep_delay", with_count)
+
+
+def mean_arrival_delay_by_route(
+    flights: DataFrame, origins: Iterable[str] | None, dests: Iterable[str] | None, with_count: bool
+) -> DataFrame:
+    """Unordered mean arrival delay per (origin, dest, carrier) over
+    completed flights between the two lists (`None` keeps every code)."""
+    cond = completed()
+    if origins is not None:
+        cond = cond & from_airports(origins)
+    if dests is not None:
+        cond = cond & from_airports(dests, column="dest")
+    return mean_delay(flights.where(cond), ["origin", "dest", "carrier"], "arr_delay", with_count)
+
+
 def carriers_by_origin(
     flights: DataFrame,
     origins: Iterable[str] | None = DEFAULT_ORIGINS,
@@ -276,9 +298,7 @@ def carriers_by_origin(
 ) -> DataFrame:
     """Mean departure delay per (origin, carrier) over flights not cancelled,
     ranked within each origin.  `origins=None` keeps every origin."""
-    cond = not_cancelled() if origins is None else not_cancelled() & from_airports(origins)
-    rows = flights.where(cond)
-    return mean_delay(rows, ["origin", "carrier"], "dep_delay", with_count).orderBy(
+    return mean_departure_delay_by_origin(flights, "carrier", origins, with_count).orderBy(
         *ascending("origin"), *delay_order("carrier")
     )
 
@@ -306,9 +326,7 @@ def destinations_by_origin(
 ) -> DataFrame:
     """Mean departure delay per (origin, dest) over flights not cancelled,
     ranked within each origin.  `origins=None` keeps every origin."""
-    cond = not_cancelled() if origins is None else not_cancelled() & from_airports(origins)
-    rows = flights.where(cond)
-    return mean_delay(rows, ["origin", "dest"], "dep_delay", with_count).orderBy(
+    return mean_departure_delay_by_origin(flights, "dest", origins, with_count).orderBy(
         *ascending("origin"), *delay_order("dest")
     )
 
@@ -338,13 +356,7 @@ def carriers_by_route(
     """Mean arrival delay per (origin, dest, carrier) over completed flights
     on routes between the two lists, ranked within each route.  `None` for
     both lists keeps every route."""
-    cond = completed()
-    if origins is not None:
-        cond = cond & from_airports(origins)
-    if dests is not None:
-        cond = cond & from_airports(dests, column="dest")
-    rows = flights.where(cond)
-    return mean_delay(rows, ["origin", "dest", "carrier"], "arr_delay", with_count).orderBy(
+    return mean_arrival_delay_by_route(flights, origins, dests, with_count).orderBy(
         *ascending("origin", "dest"), *delay_order("carrier")
     )
 
@@ -454,7 +466,10 @@ def top_carriers_by_origin(
 ) -> DataFrame:
     """Per listed origin, the k carriers with the lowest mean departure delay."""
     ranked = top_k_per_group(
-        carriers_by_origin(flights, origins), ["origin"], delay_order("carrier"), k
+        mean_departure_delay_by_origin(flights, "carrier", origins, False),
+        ["origin"],
+        delay_order("carrier"),
+        k,
     )
     return ranked.select("origin", "rank", "carrier", "avg_delay").orderBy("origin", "rank")
 
@@ -477,7 +492,7 @@ def top_destinations_by_origin(
     """Per listed origin, the k destinations with the lowest mean departure
     delay."""
     ranked = top_k_per_group(
-        destinations_by_origin(flights, origins), ["origin"], delay_order("dest"), k
+        mean_departure_delay_by_origin(flights, "dest", origins, False), ["origin"], delay_order("dest"), k
     )
     return ranked.select("origin", "rank", "dest", "avg_delay").orderBy("origin", "rank")
 
@@ -503,7 +518,10 @@ def top_carriers_by_route(
     """Per route between the two lists, the k carriers with the lowest mean
     arrival delay."""
     ranked = top_k_per_group(
-        carriers_by_route(flights, origins, dests), ["origin", "dest"], delay_order("carrier"), k
+        mean_arrival_delay_by_route(flights, origins, dests, False),
+        ["origin", "dest"],
+        delay_order("carrier"),
+        k,
     )
     return ranked.select("origin", "dest", "rank", "carrier", "avg_delay").orderBy(
         "origin", "dest", "rank"
@@ -528,7 +546,7 @@ def carriers_by_route_all_routes(flights: DataFrame, k: int = 10) -> DataFrame:
     """On every route flown, the k carriers with the lowest mean arrival
     delay over completed flights, with their flight counts."""
     ranked = top_k_per_group(
-        carriers_by_route(flights, None, None, with_count=True),
+        mean_arrival_delay_by_route(flights, None, None, True),
         ["origin", "dest"],
         delay_order("carrier"),
         k,
@@ -558,9 +576,8 @@ def carriers_by_origin_key_collapse(
 ) -> DataFrame:
     """Carriers by origin keyed on (origin, avg_delay): carriers tied on an
     average collapse to the smallest carrier code, null last."""
-    return collapse_to_key(carriers_by_origin(flights, origins), ["origin", "avg_delay"], "carrier").orderBy(
-        *ascending("origin", "avg_delay")
-    )
+    rows = mean_departure_delay_by_origin(flights, "carrier", origins, False)
+    return collapse_to_key(rows, ["origin", "avg_delay"], "carrier").orderBy(*ascending("origin", "avg_delay"))
 
 
 CARRIERS_BY_ORIGIN_KEY_COLLAPSE_SQL = """
@@ -575,9 +592,8 @@ def destinations_by_origin_key_collapse(
 ) -> DataFrame:
     """Destinations by origin keyed on (origin, avg_delay): tied destinations
     collapse to the smallest code, null last."""
-    return collapse_to_key(destinations_by_origin(flights, origins), ["origin", "avg_delay"], "dest").orderBy(
-        *ascending("origin", "avg_delay")
-    )
+    rows = mean_departure_delay_by_origin(flights, "dest", origins, False)
+    return collapse_to_key(rows, ["origin", "avg_delay"], "dest").orderBy(*ascending("origin", "avg_delay"))
 
 
 DESTINATIONS_BY_ORIGIN_KEY_COLLAPSE_SQL = """
@@ -595,7 +611,7 @@ def carriers_by_route_key_collapse(
     """Carriers by route keyed on (origin, dest, avg_delay): tied carriers on
     a route collapse to the smallest code, null last."""
     return collapse_to_key(
-        carriers_by_route(flights, origins, dests), ["origin", "dest", "avg_delay"], "carrier"
+        mean_arrival_delay_by_route(flights, origins, dests, False), ["origin", "dest", "avg_delay"], "carrier"
     ).orderBy(*ascending("origin", "dest", "avg_delay"))
 
 

@@ -81,7 +81,8 @@ def keyed_carriers_by_origin(
 ) -> DataFrame:
     """Publish carriers by origin, one folder per origin, clustered by mean
     delay; all tied rows are kept."""
-    write_keyed(A.carriers_by_origin(flights, origins), out_path, ["origin"], ["avg_delay", "carrier"])
+    rows = A.mean_departure_delay_by_origin(flights, "carrier", origins, False)
+    write_keyed(rows, out_path, ["origin"], ["avg_delay", "carrier"])
     return read_keyed(flights.sparkSession, out_path, CARRIERS_BY_ORIGIN_SCHEMA)
 
 
@@ -90,7 +91,8 @@ def keyed_destinations_by_origin(
 ) -> DataFrame:
     """Publish destinations by origin, one folder per origin, clustered by
     mean delay."""
-    write_keyed(A.destinations_by_origin(flights, origins), out_path, ["origin"], ["avg_delay", "dest"])
+    rows = A.mean_departure_delay_by_origin(flights, "dest", origins, False)
+    write_keyed(rows, out_path, ["origin"], ["avg_delay", "dest"])
     return read_keyed(flights.sparkSession, out_path, DESTINATIONS_BY_ORIGIN_SCHEMA)
 
 
@@ -103,7 +105,10 @@ def keyed_carriers_by_route(
     """Publish carriers by route, one folder per origin, clustered by
     destination and then mean delay."""
     write_keyed(
-        A.carriers_by_route(flights, origins, dests), out_path, ["origin"], ["dest", "avg_delay", "carrier"]
+        A.mean_arrival_delay_by_route(flights, origins, dests, False),
+        out_path,
+        ["origin"],
+        ["dest", "avg_delay", "carrier"],
     )
     return read_keyed(flights.sparkSession, out_path, CARRIERS_BY_ROUTE_SCHEMA)
 
