@@ -11,13 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
-from pyspark.storagelevel import StorageLevel
 
-from punctual.plans.ingest import INGESTED_COLUMNS
 from punctual.session import scratch_path
-from punctual.sources import archives as AR
 from punctual.sources.tables import table_stream_path
 from punctual.streaming import queries as Q
+from punctual.streaming.ingest import ingest_archive_stream
 from punctual.streaming.sinks import read_upserted, run_available, upsert_batches
 
 TRAFFIC_SCHEMA = T.StructType([T.StructField("airport", T.StringType()), T.StructField("flights", T.LongType())])
@@ -105,23 +103,6 @@ def streaming_raw_lines_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/data")
 
 
-def archive_batches(out_dir: str):
-    """A `foreachBatch` function ingesting each micro-batch of archive files:
-    typed records and one status row per file, each written to a folder
-    named by batch id (replaced when a batch is replayed)."""
-    root = out_dir.rstrip("/")
-
-    def ingest(batch: DataFrame, batch_id: int) -> None:
-        lines = AR.archive_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            AR.archive_records(lines).write.mode("overwrite").parquet(f"{root}/records/batch_id={batch_id}")
-            AR.archive_report(lines).write.mode("overwrite").parquet(f"{root}/report/batch_id={batch_id}")
-        finally:
-            lines.unpersist()
-
-    return ingest
-
-
 def streaming_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive files streamed from the archive table; each file is decoded
     in exactly one committed micro-batch."""
@@ -129,8 +110,6 @@ def streaming_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     files = spark.readStream.schema(
         "path string, modification_time timestamp_ntz, length bigint, content binary"
     ).parquet(table_stream_path(data_dir, "ontime_archives"))
-    writer = files.writeStream.foreachBatch(archive_batches(out))
-    run_available(writer, f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/records").select(*INGESTED_COLUMNS)
+    return ingest_archive_stream(files, out)
 
 

@@ -180,6 +180,28 @@ def connected_components(flights: DataFrame) -> DataFrame:
     return labels
 
 
+# Reference SQL for the connected groups: every label that can travel along
+# links reaches every airport of its group, so the smallest one reached is
+# the group's label (a group of s airports produces s * s walk rows).
+ROUTE_NETWORK_COMPONENTS_SQL = """
+WITH RECURSIVE pairs AS (
+  SELECT origin AS a, dest AS b FROM flights
+  WHERE origin IS NOT NULL AND dest IS NOT NULL AND origin <> dest
+),
+links AS (SELECT a, b FROM pairs UNION SELECT b, a FROM pairs),
+nodes AS (
+  SELECT origin AS airport FROM flights WHERE origin IS NOT NULL
+  UNION SELECT dest FROM flights WHERE dest IS NOT NULL
+),
+walk(airport, label) AS (
+  SELECT airport, airport FROM nodes
+  UNION
+  SELECT l.b, w.label FROM walk w JOIN links l ON l.a = w.airport
+)
+SELECT airport, min(label) AS component FROM walk GROUP BY airport ORDER BY component, airport
+"""
+
+
 # Reference SQL for reachability from CMI over legs of flights not
 # cancelled: a breadth-first walk as a recursive query, bounded by the
 # number of airports (no shortest path is longer).

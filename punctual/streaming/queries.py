@@ -39,6 +39,7 @@ def archive_stream(spark: SparkSession, root: str) -> DataFrame:
     source remembers every file it has listed, so each is read once."""
     return (
         spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
         .option("recursiveFileLookup", True)
         .load(root)
         .select("path", F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"), "length", "content")

@@ -51,6 +51,7 @@ OTHERS = [
     (JP.keyed_lookup_origin, P.KEYED_LOOKUP_ORIGIN_SQL, True),
     (JP.keyed_lookup_route, P.KEYED_LOOKUP_ROUTE_SQL, True),
     (JN.airport_reachability, graph.AIRPORT_REACHABILITY_SQL, True),
+    (JN.route_network_components, graph.ROUTE_NETWORK_COMPONENTS_SQL, True),
 ]
 
 SCALES = ["sf0.001", "odd"]

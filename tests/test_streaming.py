@@ -112,3 +112,22 @@ def test_raw_line_stream_is_exactly_once(spark, tmp_dir, data_root):
         typed = Q.typed_lines(Q.line_stream(spark, landing + "/*"))
         run_available(typed.writeStream.format("parquet").option("path", f"{out}/data"), f"{out}/ck")
     assert_same_rows(spark.read.parquet(f"{out}/data").collect(), raw_lines_ingest(lines).collect())
+
+
+def test_archive_stream_over_a_folder_tree_survives_restart(spark, tmp_dir):
+    from archive_tree import build_tree
+    from golden import GOLDEN_ROWS
+    from punctual.streaming.ingest import ingest_archive_stream, streamed_report
+
+    root = os.path.join(tmp_dir, "tree")
+    out = os.path.join(tmp_dir, "out")
+    build_tree(root, only={"2008/m01.zip", "2008/m03.zip", "notes.txt"})
+    first = ingest_archive_stream(Q.archive_stream(spark, root), out).collect()
+    assert len(first) == 7
+    build_tree(root)
+    # Rewriting files already seen must not make the stream read them again.
+    second = ingest_archive_stream(Q.archive_stream(spark, root), out).collect()
+    assert_same_rows([tuple(r)[1:] for r in second], GOLDEN_ROWS)
+    report = {r.path.rsplit("/", 1)[-1]: r.status for r in streamed_report(spark, out).collect()}
+    assert report == {"m01.zip": "ok", "m02.zip": "ok", "m03.zip": "bad_archive", "m04.zip": "missing_member",
+                      "m05.zip": "empty", "m06.zip": "short_row", "notes.txt": "bad_archive"}
