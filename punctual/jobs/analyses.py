@@ -163,3 +163,11 @@ def flights_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cancellation_diversion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.cancellation_diversion_rates(read_flights(spark, data_dir))
+
+
+def origin_departure_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.origin_departure_delay(read_flights(spark, data_dir))
+
+
+def destination_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.destination_arrival_delay(read_flights(spark, data_dir))

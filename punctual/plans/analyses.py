@@ -663,3 +663,36 @@ SELECT carrier, count(*) AS flights,
 FROM flights GROUP BY carrier
 ORDER BY carrier NULLS LAST
 """
+
+# --------------------------------------------------------------------------
+# Airports ranked by punctuality
+
+
+def origin_departure_delay(flights: DataFrame) -> DataFrame:
+    """Mean departure delay and flight count per origin airport over flights
+    not cancelled, most punctual airport first."""
+    rows = flights.where(not_cancelled())
+    return mean_delay(rows, ["origin"], "dep_delay", with_count=True).orderBy(*delay_order("origin"))
+
+
+ORIGIN_DEPARTURE_DELAY_SQL = """
+SELECT origin, count(*) AS flights, avg(dep_delay) AS avg_delay
+FROM flights WHERE cancelled = 0
+GROUP BY origin
+ORDER BY avg_delay NULLS LAST, origin NULLS LAST
+"""
+
+
+def destination_arrival_delay(flights: DataFrame) -> DataFrame:
+    """Mean arrival delay and completed-flight count per destination airport,
+    most punctual airport first."""
+    rows = flights.where(completed())
+    return mean_delay(rows, ["dest"], "arr_delay", with_count=True).orderBy(*delay_order("dest"))
+
+
+DESTINATION_ARRIVAL_DELAY_SQL = """
+SELECT dest, count(*) AS flights, avg(arr_delay) AS avg_delay
+FROM flights WHERE cancelled = 0 AND diverted = 0
+GROUP BY dest
+ORDER BY avg_delay NULLS LAST, dest NULLS LAST
+"""
