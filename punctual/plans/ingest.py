@@ -93,9 +93,13 @@ def resume_ingest(
     if done is not None:
         pending = pending.join(done.select("path"), "path", "left_anti")
 
-    lines = archive_lines(pending, partitions=partitions).persist(StorageLevel.MEMORY_AND_DISK)
+    # The index has one row per file, so it joins the file table, not the
+    # records: an archive holding a large share of all rows adds no skew.
+    named = pending.join(index, "path")
+    lines = archive_lines(named, partitions=partitions, carry=("output_name",))
+    lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        records = archive_records(lines).join(index, "path")
+        records = archive_records(lines)
         (
             records.select(*FLIGHT_COLUMNS, "output_name")
             .write.mode("overwrite")
@@ -104,7 +108,7 @@ def resume_ingest(
             .partitionBy("output_name")
             .csv(_data(out_dir))
         )
-        report = archive_report(lines).join(index, "path")
+        report = archive_report(lines)
         report.select(*MANIFEST_SCHEMA.fieldNames()).write.mode("append").parquet(_manifest(out_dir))
     finally:
         lines.unpersist()

@@ -23,14 +23,25 @@ RECOMMENDED_CONF = {
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by `spark.checkpoint.dir`."""
+    """The shared folder named by `spark.checkpoint.dir`.
+
+    In local mode (one machine, so its disk is shared by every task) an
+    unset folder is replaced by a fresh temporary one; on a cluster an
+    unset folder is an error."""
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example on HDFS or an object store) that every executor can reach"
-        )
     sc = spark.sparkContext
+    if not root:
+        root = sc.getCheckpointDir()
+    if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder "
+                "(for example on HDFS or an object store) that every executor can reach"
+            )
+        import tempfile
+
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="punctual-checkpoints-"))
+        root = sc.getCheckpointDir()
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")

@@ -70,6 +70,7 @@ def archive_lines(
     archives: DataFrame,
     partitions: int | None = None,
     block_bytes: int = 4 << 20,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Decoded lines of every archive with a per-file status marker.
 
@@ -81,14 +82,18 @@ def archive_lines(
     member is, and numbering, stripping and filtering of lines are
     vectorised Arrow compute calls.  `partitions` spreads the archives over
     that many tasks first, by a hash of the path, when the scan itself
-    yields too few tasks.
+    yields too few tasks.  `carry` names string columns of `archives` whose
+    values are copied onto every row of the file (for example its output
+    name), so per-file attributes travel with the lines without a join.
 
     The decoder is a closure over the standard library and pyarrow only, so
     executors need nothing of this package installed to run it."""
-    source = archives.select("path", "content")
+    carry = tuple(carry)
+    source = archives.select("path", "content", *carry)
     if partitions:
         source = source.repartition(partitions, "path")
     bad_archive, missing_member, read = BAD_ARCHIVE, MISSING_MEMBER, READ
+    out_schema = LINES_SCHEMA + "".join(f", {c} string" for c in carry)
 
     def decode(batches):
         import io
@@ -99,16 +104,18 @@ def archive_lines(
 
         schema = pa.schema(
             [("path", pa.string()), ("status", pa.string()), ("line_no", pa.int64()), ("line", pa.string())]
+            + [(c, pa.string()) for c in carry]
         )
 
-        def marker(path, status):
+        def marker(path, status, extra):
             return pa.RecordBatch.from_arrays(
                 [pa.array([path], pa.string()), pa.array([status], pa.string()),
-                 pa.nulls(1, pa.int64()), pa.nulls(1, pa.string())],
+                 pa.nulls(1, pa.int64()), pa.nulls(1, pa.string())]
+                + [pa.array([v], pa.string()) for v in extra],
                 schema=schema,
             )
 
-        def lines(path, block, first_number):
+        def lines(path, extra, block, first_number):
             texts = pa.array(block.decode("utf-8", errors="replace").split("\n"), pa.string())
             numbers = pa.array(range(first_number, first_number + len(texts)), pa.int64())
             texts = pc.replace_substring_regex(texts, pattern="\r$", replacement="")
@@ -116,15 +123,19 @@ def archive_lines(
             texts, numbers = texts.filter(keep), numbers.filter(keep)
             n = len(texts)
             batch = pa.RecordBatch.from_arrays(
-                [pa.array([path] * n, pa.string()), pa.nulls(n, pa.string()), numbers, texts], schema=schema
+                [pa.array([path] * n, pa.string()), pa.nulls(n, pa.string()), numbers, texts]
+                + [pa.array([v] * n, pa.string()) for v in extra],
+                schema=schema,
             )
             return batch, first_number + len(keep)
 
         for batch in batches:
             path_col = batch.column("path")
             content_col = batch.column("content")
+            carried = [batch.column(c) for c in carry]
             for i in range(batch.num_rows):
                 path = path_col[i].as_py()
+                extra = [col[i].as_py() for col in carried]
                 blob = content_col[i].as_py() or b""
                 name = path.rsplit("/", 1)[-1].replace(".zip", ".csv")
                 status = read
@@ -141,7 +152,7 @@ def archive_lines(
                                 pass
                 except Exception:
                     status = bad_archive
-                yield marker(path, status)
+                yield marker(path, status, extra)
                 if status != read:
                     continue
                 number = 1
@@ -160,33 +171,43 @@ def archive_lines(
                             block, tail = data, b""
                         else:
                             break
-                        out, number = lines(path, block, number)
+                        out, number = lines(path, extra, block, number)
                         if out.num_rows:
                             yield out
                         if not chunk:
                             break
 
-    return source.mapInArrow(decode, LINES_SCHEMA)
+    return source.mapInArrow(decode, out_schema)
+
+
+def _carried(lines: DataFrame) -> list[str]:
+    return [c for c in lines.columns if c not in ("path", "status", "line_no", "line")]
 
 
 def archive_records(lines: DataFrame) -> DataFrame:
     """Typed flight records of the decoded lines: one per record with at
-    least 44 fields, with the archive's path; shorter records are skipped."""
+    least 44 fields, with the archive's path (and any carried per-file
+    columns); shorter records are skipped."""
+    extra = _carried(lines)
     split = lines.where(F.col("line").isNotNull()).select(
-        "path", fields_with_at_least("line", MIN_RAW_FIELDS).alias("fields")
+        "path", *extra, fields_with_at_least("line", MIN_RAW_FIELDS).alias("fields")
     )
-    return split.select("path", *typed_flight_columns("fields"))
+    return split.select("path", *typed_flight_columns("fields"), *extra)
 
 
 def archive_report(lines: DataFrame) -> DataFrame:
     """One row per file: its status and how many records were kept and
     skipped as short.  A partial aggregate per task collapses each file's
     lines before the shuffle."""
+    extra = _carried(lines)
     counted = lines.select(
-        "path", "status", F.when(F.col("line").isNotNull(), field_count(csv_fields("line"))).alias("_fields")
+        "path",
+        *extra,
+        "status",
+        F.when(F.col("line").isNotNull(), field_count(csv_fields("line"))).alias("_fields"),
     )
     count = F.col("_fields")
-    per_file = counted.groupBy("path").agg(
+    per_file = counted.groupBy("path", *extra).agg(
         F.max("status").alias("_decoded"),
         F.count_if(count >= MIN_RAW_FIELDS).alias("rows"),
         F.count_if(count < MIN_RAW_FIELDS).alias("short_rows"),
@@ -197,7 +218,7 @@ def archive_report(lines: DataFrame) -> DataFrame:
         .when(F.col("rows") == 0, F.lit("short_row"))
         .otherwise(F.lit("ok"))
     )
-    return per_file.select("path", status.alias("status"), "rows", "short_rows")
+    return per_file.select("path", status.alias("status"), "rows", "short_rows", *extra)
 
 
 # Reference SQL over an `ontime_archives` view.
