@@ -34,6 +34,7 @@ from punctual.session import path_exists
 from punctual.sinks.reports import CSV_TEXT_OPTIONS
 from punctual.sources.archives import (
     archive_lines,
+    spread_for,
     archive_output_index,
     archive_records,
     archive_report,
@@ -96,7 +97,9 @@ def resume_ingest(
     # The index has one row per file, so it joins the file table, not the
     # records: an archive holding a large share of all rows adds no skew.
     named = pending.join(index, "path")
-    lines = archive_lines(named, partitions=partitions, carry=("output_name",))
+    lines = archive_lines(
+        named, partitions=partitions, carry=("output_name",), spread_block_lines=spread_for(pending)
+    )
     lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         records = archive_records(lines)
@@ -204,7 +207,8 @@ def incremental_ingest(
     run_id = uuid.uuid4().hex
 
     versions = fresh.select("path", "archive_key", F.col("modification_time").cast("timestamp_ntz"))
-    lines = archive_lines(fresh, partitions=partitions).persist(StorageLevel.MEMORY_AND_DISK)
+    lines = archive_lines(fresh, partitions=partitions, spread_block_lines=spread_for(fresh))
+    lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         records = archive_records(lines).withColumn("archive_key", F.sha2("path", 256))
         (

@@ -71,6 +71,7 @@ def archive_lines(
     partitions: int | None = None,
     block_bytes: int = 4 << 20,
     carry: tuple[str, ...] = (),
+    spread_block_lines: int | None = None,
 ) -> DataFrame:
     """Decoded lines of every archive with a per-file status marker.
 
@@ -177,7 +178,25 @@ def archive_lines(
                         if not chunk:
                             break
 
-    return source.mapInArrow(decode, out_schema)
+    decoded = source.mapInArrow(decode, out_schema)
+    if spread_block_lines:
+        n = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        block = F.floor(F.col("line_no") / F.lit(spread_block_lines))
+        decoded = decoded.repartition(n, "path", block)
+    return decoded
+
+
+# Archives up to this compressed size are decoded, parsed and written by one
+# task each; beyond it their lines are spread over many tasks after decoding.
+SPREAD_ARCHIVE_BYTES = 256 << 20
+SPREAD_BLOCK_LINES = 200_000
+
+
+def spread_for(archives: DataFrame) -> int | None:
+    """The line block size to spread decoded lines by, or None when every
+    archive is small.  Reads only the listing's `length` column."""
+    largest = archives.agg(F.max("length")).first()[0]
+    return SPREAD_BLOCK_LINES if largest is not None and largest > SPREAD_ARCHIVE_BYTES else None
 
 
 def _carried(lines: DataFrame) -> list[str]:

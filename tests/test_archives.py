@@ -158,3 +158,13 @@ def test_archive_table_matches_brute_force(spark, data_root, scale):
     want = sorted((r[0], blank(r[1]), blank(r[2]), blank(r[3]), blank(r[4]), blank(r[5])) for r in expected)
     have = sorted((r.path, r.flight_date, r.carrier, r.flight_num, r.origin, r.dest) for r in text)
     assert have == want
+
+
+def test_spreading_large_archives_keeps_every_line(spark, data_root):
+    archives = spark.read.parquet(os.path.join(data_root, "sf0.001", "ontime_archives.parquet"))
+    together = AR.archive_records(AR.archive_lines(archives)).collect()
+    spread_lines = AR.archive_lines(archives, spread_block_lines=7)
+    assert spread_lines.rdd.getNumPartitions() > 1
+    assert_same_rows(AR.archive_records(spread_lines).collect(), together)
+    report = AR.archive_report(spread_lines).collect()
+    assert_same_rows(report, AR.archive_report(AR.archive_lines(archives)).collect())
