@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from punctual.operators.ranking import delay_order
 from punctual.plans import analyses as A
+from punctual.session import checkpoint_root
 from punctual.sources.tables import read_flights
 
 
@@ -71,10 +73,14 @@ def carrier_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekday_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekday ranking; also printed to the console."""
-    result = A.weekday_arrival_delay(read_flights(spark, data_dir))
+    """Weekday ranking; also printed to the console.
+
+    The ranking (at most eight rows) is checkpointed once, so printing it
+    and returning it do not scan the flights twice."""
+    checkpoint_root(spark)
+    result = A.weekday_arrival_delay(read_flights(spark, data_dir)).checkpoint()
     result.show(truncate=False)
-    return result
+    return result.orderBy(*delay_order("weekday"))
 
 
 def carrier_departure_delay(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,13 +22,16 @@ CSV_TEXT_OPTIONS = {
 }
 
 
-def write_report(df: DataFrame, path: str, order_by: Sequence[Column | str]) -> None:
+def write_report(
+    df: DataFrame, path: str, order_by: Sequence[Column | str], mode: str = "errorifexists"
+) -> None:
     """Write `df` as exactly one CSV file with a header, sorted by `order_by`.
-    Fails, writing nothing, when `path` already exists."""
+    By default fails, writing nothing, when `path` already exists; `mode`
+    takes Spark's other save modes ("overwrite", "ignore")."""
     (
         df.repartition(1)
         .sortWithinPartitions(*order_by)
-        .write.mode("errorifexists")
+        .write.mode(mode)
         .options(header=True, **CSV_TEXT_OPTIONS)
         .csv(path)
     )
