@@ -105,3 +105,32 @@ def test_read_raw_csv_drops_each_header(spark, tmp_dir):
     assert lines.count() == 4
     typed = R.raw_lines_ingest(lines).collect()
     assert sorted(str(r.flight_date) for r in typed) == ["2008-01-07", "2008-01-07", "2008-01-08", "2008-01-08"]
+
+
+def test_splitting_round_trips_generated_records(spark):
+    """Records of random fields (commas, quotes, spaces, empty fields),
+    written by Python's csv writer, split back into the same fields."""
+    import io
+
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    field = st.text(alphabet=['a', 'Z', '0', ',', '"', ' ', '-', '.'], max_size=6)
+    record = st.lists(field, min_size=1, max_size=9)
+
+    @settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(st.lists(record, min_size=1, max_size=60))
+    def check(records):
+        lines = []
+        for fields in records:
+            buf = io.StringIO()
+            csv.writer(buf, lineterminator="").writerow(fields)
+            lines.append(buf.getvalue())
+        df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i int, line string")
+        got = df.select("i", F.transform(csv_fields("line"), lambda x: field_at(F.array(x), 0)).alias("f"))
+        by_index = {r.i: list(r.f) for r in got.collect()}
+        for i, fields in enumerate(records):
+            expected = fields if lines[i] != "" else [""]
+            assert by_index[i] == expected, (lines[i], by_index[i], fields)
+
+    check()
