@@ -15,26 +15,32 @@ from punctual.sources.tables import read_flights
 
 
 def completed_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights neither cancelled nor diverted, rows unchanged."""
     return A.completed_flights(read_flights(spark, data_dir))
 
 
 def not_cancelled_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights not cancelled, diverted ones included, rows unchanged."""
     return A.not_cancelled_flights(read_flights(spark, data_dir))
 
 
 def flights_from_airports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights departing from any listed airport, rows unchanged."""
     return A.flights_from_airports(read_flights(spark, data_dir))
 
 
 def flights_between_airports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights whose origin is in one list and destination in the other."""
     return A.flights_between_airports(read_flights(spark, data_dir))
 
 
 def flight_weekday_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct flight date with its upper-case weekday name."""
     return A.flight_weekday_name(read_flights(spark, data_dir))
 
 
 def airport_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departures plus arrivals per airport over every reported flight, busiest first."""
     return A.airport_traffic(read_flights(spark, data_dir))
 
 
@@ -57,18 +63,23 @@ def airport_traffic_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def airport_flight_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights per airport as origin and as destination, the two partial counts whose sum is the
+    airport traffic."""
     return A.airport_flight_counts(read_flights(spark, data_dir))
 
 
 def route_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights per (origin, dest) route over every reported flight."""
     return A.route_traffic(read_flights(spark, data_dir))
 
 
 def monthly_airport_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departures plus arrivals per calendar month and airport."""
     return A.monthly_airport_traffic(read_flights(spark, data_dir))
 
 
 def carrier_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean arrival delay per carrier over completed flights, most punctual first."""
     return A.carrier_arrival_delay(read_flights(spark, data_dir))
 
 
@@ -84,96 +95,134 @@ def weekday_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def carrier_departure_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean departure delay and flight count per carrier over flights not cancelled, across every
+    origin."""
     return A.carrier_departure_delay(read_flights(spark, data_dir))
 
 
 def departure_hour_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean departure delay per hour of actual departure over flights not cancelled; invalid clock
+    times form a null hour."""
     return A.departure_hour_delay(read_flights(spark, data_dir))
 
 
 def carriers_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean departure delay per (origin, carrier) over flights not cancelled, ranked within each
+    origin."""
     return A.carriers_by_origin(read_flights(spark, data_dir))
 
 
 def destinations_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean departure delay per (origin, dest) over flights not cancelled, ranked within each
+    origin."""
     return A.destinations_by_origin(read_flights(spark, data_dir))
 
 
 def carriers_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean arrival delay per (origin, dest, carrier) over completed flights on routes between the
+    two lists, ranked within each route."""
     return A.carriers_by_route(read_flights(spark, data_dir))
 
 
 def carriers_by_origin_all_airports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean departure delay and flight count per carrier at every origin airport."""
     return A.carriers_by_origin(read_flights(spark, data_dir), None, with_count=True)
 
 
 def destinations_by_origin_all_airports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean departure delay and flight count per destination from every origin airport."""
     return A.destinations_by_origin(read_flights(spark, data_dir), None, with_count=True)
 
 
 def carriers_by_route_all_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On every route flown, the k carriers with the lowest mean arrival delay over completed
+    flights, with their flight counts."""
     return A.carriers_by_route_all_routes(read_flights(spark, data_dir))
 
 
 def route_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean arrival delay and completed-flight count per (origin, dest)."""
     return A.route_arrival_delay(read_flights(spark, data_dir))
 
 
 def monthly_carrier_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean arrival delay and count per calendar month and carrier over completed flights; a late
+    row belongs to its own date's month."""
     return A.monthly_carrier_arrival_delay(read_flights(spark, data_dir))
 
 
 def carrier_weekday_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean arrival delay and count per carrier and weekday over completed flights, to compare
+    carriers' weekly patterns."""
     return A.carrier_weekday_arrival_delay(read_flights(spark, data_dir))
 
 
 def top_airports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The k busiest airports with their 1-based rank; a prefix of `airport_traffic`."""
     return A.top_airports(read_flights(spark, data_dir))
 
 
 def top_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The k carriers with the lowest mean arrival delay over completed flights; a prefix of
+    `carrier_arrival_delay`."""
     return A.top_carriers(read_flights(spark, data_dir))
 
 
 def top_carriers_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per listed origin, the k carriers with the lowest mean departure delay."""
     return A.top_carriers_by_origin(read_flights(spark, data_dir))
 
 
 def top_destinations_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per listed origin, the k destinations with the lowest mean departure delay."""
     return A.top_destinations_by_origin(read_flights(spark, data_dir))
 
 
 def top_carriers_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per route between the two lists, the k carriers with the lowest mean arrival delay."""
     return A.top_carriers_by_route(read_flights(spark, data_dir))
 
 
 def carriers_by_origin_key_collapse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carriers by origin keyed on (origin, avg_delay): carriers tied on an average collapse to the
+    smallest carrier code, null last."""
     return A.carriers_by_origin_key_collapse(read_flights(spark, data_dir))
 
 
 def destinations_by_origin_key_collapse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Destinations by origin keyed on (origin, avg_delay): tied destinations collapse to the
+    smallest code, null last."""
     return A.destinations_by_origin_key_collapse(read_flights(spark, data_dir))
 
 
 def carriers_by_route_key_collapse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carriers by route keyed on (origin, dest, avg_delay): tied carriers on a route collapse to
+    the smallest code, null last."""
     return A.carriers_by_route_key_collapse(read_flights(spark, data_dir))
 
 
 def flights_exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct flight records with the number of copies of each."""
     return A.flights_exact_dedup(read_flights(spark, data_dir))
 
 
 def flights_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and nulls per flight column, one row per column in schema order."""
     return A.flights_null_profile(read_flights(spark, data_dir))
 
 
 def cancellation_diversion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancelled and diverted counts and rates per carrier."""
     return A.cancellation_diversion_rates(read_flights(spark, data_dir))
 
 
 def origin_departure_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean departure delay and flight count per origin airport over flights not cancelled, most
+    punctual airport first."""
     return A.origin_departure_delay(read_flights(spark, data_dir))
 
 
 def destination_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean arrival delay and completed-flight count per destination airport, most punctual airport
+    first."""
     return A.destination_arrival_delay(read_flights(spark, data_dir))

@@ -37,14 +37,17 @@ def _decode_partitions(spark: SparkSession) -> int:
 
 
 def archive_member_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CSV member name each file of the archive tree is expected to hold."""
     return AR.archive_member_names(_archives(spark, data_dir))
 
 
 def archive_output_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each file of the archive tree numbered in walk order, with its compact output name."""
     return AR.archive_output_index(_archives(spark, data_dir))
 
 
 def archive_ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-file ingest outcome of the archive tree: status, records kept and short records skipped."""
     lines = AR.archive_lines(_archives(spark, data_dir), partitions=_decode_partitions(spark))
     return AR.archive_report(lines)
 
@@ -66,10 +69,13 @@ def archive_ingest_incremental(spark: SparkSession, data_dir: str, cutoff: str =
 
 
 def raw_field_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eleven wanted fields of every raw data line as untyped text, with the line's field
+    count."""
     return R.raw_field_projection(_lines(spark, data_dir))
 
 
 def raw_lines_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed flight records of the raw CSV lines, one per data line."""
     return R.raw_lines_ingest(_lines(spark, data_dir))
 
 
@@ -80,17 +86,20 @@ def raw_record_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flight table written as headerless compact CSV and read back with the fixed schema."""
     out = scratch_path(spark, "compact")
     write_compact(read_flights(spark, data_dir), out)
     return read_compact(spark, out)
 
 
 def flights_partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flight table stored as month-partitioned Parquet and read back with its month."""
     out = scratch_path(spark, "flights_by_month")
     write_by_month(read_flights(spark, data_dir), out)
     return read_by_month(spark, out)
 
 
 def archives_to_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole chain from the archive tree to the published reports and keyed tables."""
     out = scratch_path(spark, "archives_to_ranking")
     return chain(_archives(spark, data_dir), out, partitions=_decode_partitions(spark))

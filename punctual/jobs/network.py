@@ -40,6 +40,7 @@ def approx_distinct_destinations_per_origin(spark: SparkSession, data_dir: str)
 
 
 def airport_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of every airport over the route network weighted by flight counts."""
     return graph.pagerank(read_flights(spark, data_dir)).orderBy(F.desc("pagerank"), "airport")
 
 
@@ -49,14 +50,17 @@ def airport_reachability(spark: SparkSession, data_dir: str, source: str = "CMI"
 
 
 def route_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each airport with the smallest code of its connected group in the route network."""
     return graph.connected_components(read_flights(spark, data_dir)).orderBy("component", "airport")
 
 
 def late_arrival_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train, save and evaluate the late-arrival model on the later year."""
     return models.late_arrival_model(read_flights(spark, data_dir), scratch_path(spark, "late_arrival_model"))
 
 
 def departure_delay_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train, save and evaluate the departure-delay model against the mean."""
     return models.departure_delay_model(
         read_flights(spark, data_dir), scratch_path(spark, "departure_delay_model")
     )

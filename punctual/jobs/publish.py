@@ -12,28 +12,34 @@ from punctual.sources.tables import read_flights
 
 
 def airport_traffic_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish airport traffic as one sorted CSV report and read it back."""
     return P.airport_traffic_report(read_flights(spark, data_dir), scratch_path(spark, "airport_traffic_report"))
 
 
 def carrier_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the carrier arrival-delay ranking as one sorted CSV report and read it back."""
     return P.carrier_delay_report(read_flights(spark, data_dir), scratch_path(spark, "carrier_delay_report"))
 
 
 def weekday_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish and print the weekday arrival-delay ranking as one sorted CSV report."""
     return P.weekday_delay_report(read_flights(spark, data_dir), scratch_path(spark, "weekday_delay_report"))
 
 
 def keyed_carriers_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish carriers by origin as a keyed table partitioned by origin and read it back."""
     return P.keyed_carriers_by_origin(read_flights(spark, data_dir), scratch_path(spark, "keyed_carriers_by_origin"))
 
 
 def keyed_destinations_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish destinations by origin as a keyed table partitioned by origin and read it back."""
     return P.keyed_destinations_by_origin(
         read_flights(spark, data_dir), scratch_path(spark, "keyed_destinations_by_origin")
     )
 
 
 def keyed_carriers_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish carriers by route as a keyed table partitioned by origin and read it back."""
     return P.keyed_carriers_by_route(read_flights(spark, data_dir), scratch_path(spark, "keyed_carriers_by_route"))
 
 

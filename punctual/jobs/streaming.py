@@ -52,11 +52,13 @@ def _flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streaming_airport_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airport traffic kept up to date from a stream of flight records."""
     out = scratch_path(spark, "streaming_airport_traffic")
     return run_upsert_aggregate(Q.airport_traffic(_flights(spark, data_dir)), out, TRAFFIC_SCHEMA, ["airport"])
 
 
 def streaming_carrier_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carrier mean arrival delay kept up to date from a stream of flight records."""
     out = scratch_path(spark, "streaming_carrier_arrival_delay")
     return run_upsert_aggregate(
         Q.carrier_arrival_delay(_flights(spark, data_dir)), out, CARRIER_SCHEMA, ["carrier"]
@@ -64,6 +66,7 @@ def streaming_carrier_arrival_delay(spark: SparkSession, data_dir: str) -> DataF
 
 
 def streaming_weekday_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekday mean arrival delay kept up to date from a stream of flight records."""
     out = scratch_path(spark, "streaming_weekday_arrival_delay")
     return run_upsert_aggregate(
         Q.weekday_arrival_delay(_flights(spark, data_dir)), out, WEEKDAY_SCHEMA, ["weekday"]
@@ -71,6 +74,7 @@ def streaming_weekday_arrival_delay(spark: SparkSession, data_dir: str) -> DataF
 
 
 def streaming_keyed_carriers_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carriers by origin upserted into a keyed table from a stream of flight records."""
     out = scratch_path(spark, "streaming_keyed_carriers_by_origin")
     return run_upsert_aggregate(
         Q.carriers_by_origin(_flights(spark, data_dir)), out, ORIGIN_CARRIER_SCHEMA, ["origin", "carrier"]
@@ -78,6 +82,7 @@ def streaming_keyed_carriers_by_origin(spark: SparkSession, data_dir: str) -> Da
 
 
 def streaming_daily_airport_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily airport traffic kept up to date from a stream, late rows updating earlier days."""
     out = scratch_path(spark, "streaming_daily_airport_traffic")
     return run_upsert_aggregate(
         Q.daily_airport_traffic(_flights(spark, data_dir)), out, DAILY_SCHEMA, ["flight_date", "airport"]
