@@ -58,3 +58,28 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hadoop_path))
+
+
+def sizing_conf(
+    total_cores: int,
+    input_bytes: int | None = None,
+    partition_bytes: int = 256 << 20,
+) -> dict[str, str]:
+    """Session settings sized for a cluster and an input volume.
+
+    Scan tasks read about `partition_bytes` each; shuffles start with enough
+    partitions for each to hold about as much (at least two per core) and
+    adaptive execution coalesces the ones that turn out small or splits
+    skewed ones.  Arrow batches are capped by bytes as well as rows, since
+    one archive row can hold many megabytes."""
+    by_volume = (input_bytes // partition_bytes) if input_bytes else 0
+    partitions = max(2 * total_cores, by_volume)
+    return {
+        **RECOMMENDED_CONF,
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(partition_bytes),
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "10000",
+        "spark.sql.execution.arrow.maxBytesPerBatch": str(64 << 20),
+    }
