@@ -67,13 +67,15 @@ def sizing_conf(
 ) -> dict[str, str]:
     """Session settings sized for a cluster and an input volume.
 
-    Scan tasks read about `partition_bytes` each; shuffles start with enough
-    partitions for each to hold about as much (at least two per core) and
-    adaptive execution coalesces the ones that turn out small or splits
-    skewed ones.  Arrow batches are capped by bytes as well as rows, since
-    one archive row can hold many megabytes."""
+    Scan tasks read about `partition_bytes` each.  Shuffles start with one
+    partition per `partition_bytes` of input, at least two and at most
+    sixteen per core: most shuffles here carry partial aggregates far
+    smaller than the input, and every extra reducer multiplies the map
+    output the driver tracks.  Adaptive execution then coalesces small
+    partitions and splits skewed ones.  Arrow batches are capped by bytes as
+    well as rows, since one archive row can hold many megabytes."""
     by_volume = (input_bytes // partition_bytes) if input_bytes else 0
-    partitions = max(2 * total_cores, by_volume)
+    partitions = max(2 * total_cores, min(by_volume, 16 * total_cores))
     return {
         **RECOMMENDED_CONF,
         "spark.sql.shuffle.partitions": str(partitions),
