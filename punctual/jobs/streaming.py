@@ -16,7 +16,8 @@ from punctual.session import scratch_path
 from punctual.sources.tables import table_stream_path
 from punctual.streaming import queries as Q
 from punctual.streaming.ingest import ingest_archive_stream
-from punctual.streaming.sinks import read_upserted, run_available, upsert_batches
+from punctual.sinks.keyed import read_keyed
+from punctual.streaming.sinks import read_upserted, run_available, upsert_batches, upsert_keyed
 
 TRAFFIC_SCHEMA = T.StructType([T.StructField("airport", T.StringType()), T.StructField("flights", T.LongType())])
 CARRIER_SCHEMA = T.StructType([T.StructField("carrier", T.StringType()), T.StructField("avg_delay", T.DoubleType())])
@@ -76,9 +77,17 @@ def streaming_weekday_arrival_delay(spark: SparkSession, data_dir: str) -> DataF
 def streaming_keyed_carriers_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carriers by origin upserted into a keyed table from a stream of flight records."""
     out = scratch_path(spark, "streaming_keyed_carriers_by_origin")
-    return run_upsert_aggregate(
-        Q.carriers_by_origin(_flights(spark, data_dir)), out, ORIGIN_CARRIER_SCHEMA, ["origin", "carrier"]
-    )
+    return run_keyed_aggregate(Q.carriers_by_origin(_flights(spark, data_dir)), out)
+
+
+def run_keyed_aggregate(result: DataFrame, out_dir: str) -> DataFrame:
+    """Run a streaming per-origin, per-carrier aggregate in update mode,
+    upserting changed keys into a keyed table partitioned by origin, and
+    return the table."""
+    table = f"{out_dir}/table"
+    sink = upsert_keyed(table, ["origin", "carrier"], ["origin"], ["avg_delay", "carrier"])
+    run_available(result.writeStream.outputMode("update").foreachBatch(sink), f"{out_dir}/checkpoint")
+    return read_keyed(result.sparkSession, table, ORIGIN_CARRIER_SCHEMA)
 
 
 def streaming_daily_airport_traffic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,3 +47,53 @@ def run_available(writer, checkpoint: str) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+def upsert_keyed(
+    path: str,
+    key: Sequence[str],
+    partition_by: Sequence[str],
+    cluster_by: Sequence[str],
+) -> Callable[[DataFrame, int], None]:
+    """A `foreachBatch` function upserting each micro-batch's changed rows
+    into a keyed table (one folder per `partition_by` value, rows sorted by
+    `cluster_by` within it), so every key holds exactly one row.
+
+    Only the partitions a batch touches are rewritten: their current rows,
+    minus the keys the batch changes, plus the changed rows, replace them
+    (dynamic partition overwrite).  The merged rows are checkpointed before
+    the write, because a job cannot overwrite the files it is reading.
+    Replaying a batch rewrites the same partitions with the same rows."""
+    from punctual.operators.ranking import ascending
+    from punctual.session import checkpoint_root
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        checkpoint_root(spark)
+        changed = batch.checkpoint()
+        merged = changed
+        if path_exists(spark, path):
+            current = spark.read.schema(changed.schema).parquet(path).select(*changed.columns)
+            touched = changed.select(*partition_by).distinct()
+            # Keys compare null-safe: a null carrier is a key value too.
+            in_touched = current.alias("c").join(
+                touched.alias("t"),
+                [F.col(f"c.{c}").eqNullSafe(F.col(f"t.{c}")) for c in partition_by],
+                "left_semi",
+            )
+            kept = in_touched.alias("c").join(
+                changed.select(*key).alias("k"),
+                [F.col(f"c.{c}").eqNullSafe(F.col(f"k.{c}")) for c in key],
+                "left_anti",
+            )
+            merged = kept.unionByName(changed).checkpoint()
+        (
+            merged.repartition(*[F.col(c) for c in partition_by])
+            .sortWithinPartitions(*ascending(*partition_by, *cluster_by))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*partition_by)
+            .parquet(path)
+        )
+
+    return write

@@ -131,3 +131,23 @@ def test_archive_stream_over_a_folder_tree_survives_restart(spark, tmp_dir):
     report = {r.path.rsplit("/", 1)[-1]: r.status for r in streamed_report(spark, out).collect()}
     assert report == {"m01.zip": "ok", "m02.zip": "ok", "m03.zip": "bad_archive", "m04.zip": "missing_member",
                       "m05.zip": "empty", "m06.zip": "short_row", "notes.txt": "bad_archive"}
+
+
+def test_keyed_upserts_hold_one_row_per_key(spark, tmp_dir, flights):
+    from punctual.jobs.streaming import run_keyed_aggregate
+
+    staging = os.path.join(tmp_dir, "staging")
+    landing = os.path.join(tmp_dir, "landing")
+    os.makedirs(landing)
+    parts = land(flights, staging, 4)
+    out = os.path.join(tmp_dir, "out")
+    for step in (parts[:1], parts[1:]):
+        for part in step:
+            os.rename(part, os.path.join(landing, os.path.basename(part)))
+        stream = Q.flight_stream(spark, landing + "/*", max_files_per_trigger=1)
+        table = run_keyed_aggregate(Q.carriers_by_origin(stream), out)
+    rows = table.collect()
+    assert len({(r.origin, r.carrier) for r in rows}) == len(rows)
+    assert_same_rows(rows, A.carriers_by_origin(flights).collect())
+    assert sorted(f for f in os.listdir(os.path.join(out, "table")) if f.startswith("origin=")) == sorted(
+        f"origin={o}" for o in {r.origin for r in rows})
