@@ -38,6 +38,7 @@ from punctual.sources.archives import (
     archive_output_index,
     archive_records,
     archive_report,
+    split_archive_lines,
 )
 
 INGESTED_COLUMNS = ("path", *FLIGHT_COLUMNS)
@@ -100,7 +101,7 @@ def resume_ingest(
     lines = archive_lines(
         named, partitions=partitions, carry=("output_name",), spread_block_lines=spread_for(pending)
     )
-    lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
+    lines = split_archive_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         records = archive_records(lines)
         (
@@ -208,7 +209,7 @@ def incremental_ingest(
 
     versions = fresh.select("path", "archive_key", F.col("modification_time").cast("timestamp_ntz"))
     lines = archive_lines(fresh, partitions=partitions, spread_block_lines=spread_for(fresh))
-    lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
+    lines = split_archive_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         records = archive_records(lines).withColumn("archive_key", F.sha2("path", 256))
         (

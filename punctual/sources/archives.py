@@ -200,17 +200,29 @@ def spread_for(archives: DataFrame) -> int | None:
 
 
 def _carried(lines: DataFrame) -> list[str]:
-    return [c for c in lines.columns if c not in ("path", "status", "line_no", "line")]
+    return [c for c in lines.columns if c not in ("path", "status", "line_no", "line", "fields")]
+
+
+def split_archive_lines(lines: DataFrame) -> DataFrame:
+    """Decoded lines with each record split into its raw fields (`fields`,
+    null on the per-file marker rows), the raw text dropped.  Persist this
+    when both the records and the report are wanted, so each line is split
+    once."""
+    split = F.when(F.col("line").isNotNull(), csv_fields("line"))
+    return lines.select("path", *_carried(lines), "status", "line_no", split.alias("fields"))
 
 
 def archive_records(lines: DataFrame) -> DataFrame:
-    """Typed flight records of the decoded lines: one per record with at
-    least 44 fields, with the archive's path (and any carried per-file
-    columns); shorter records are skipped."""
+    """Typed flight records of the decoded (or already split) lines: one per
+    record with at least 44 fields, with the archive's path (and any
+    carried per-file columns); shorter records are skipped."""
     extra = _carried(lines)
-    split = lines.where(F.col("line").isNotNull()).select(
-        "path", *extra, fields_with_at_least("line", MIN_RAW_FIELDS).alias("fields")
-    )
+    if "fields" in lines.columns:
+        split = lines.where(F.size("fields") >= MIN_RAW_FIELDS)
+    else:
+        split = lines.where(F.col("line").isNotNull()).select(
+            "path", *extra, fields_with_at_least("line", MIN_RAW_FIELDS).alias("fields")
+        )
     return split.select("path", *typed_flight_columns("fields"), *extra)
 
 
@@ -219,12 +231,11 @@ def archive_report(lines: DataFrame) -> DataFrame:
     skipped as short.  A partial aggregate per task collapses each file's
     lines before the shuffle."""
     extra = _carried(lines)
-    counted = lines.select(
-        "path",
-        *extra,
-        "status",
-        F.when(F.col("line").isNotNull(), field_count(csv_fields("line"))).alias("_fields"),
-    )
+    if "fields" in lines.columns:
+        fields = F.when(F.col("fields").isNotNull(), field_count("fields"))
+    else:
+        fields = F.when(F.col("line").isNotNull(), field_count(csv_fields("line")))
+    counted = lines.select("path", *extra, "status", fields.alias("_fields"))
     count = F.col("_fields")
     per_file = counted.groupBy("path", *extra).agg(
         F.max("status").alias("_decoded"),

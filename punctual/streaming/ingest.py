@@ -37,7 +37,7 @@ def archive_batches(out_dir: str) -> Callable[[DataFrame, int], None]:
     root = out_dir.rstrip("/")
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        lines = AR.archive_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        lines = AR.split_archive_lines(AR.archive_lines(batch)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             AR.archive_records(lines).write.mode("overwrite").parquet(f"{root}/records/batch_id={batch_id}")
             AR.archive_report(lines).write.mode("overwrite").parquet(f"{root}/report/batch_id={batch_id}")
