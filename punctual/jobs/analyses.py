@@ -226,3 +226,8 @@ def destination_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean arrival delay and completed-flight count per destination airport, most punctual airport
     first."""
     return A.destination_arrival_delay(read_flights(spark, data_dir))
+
+
+def airport_departure_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departures per origin airport and hour of day, each airport's busiest hour ranked first."""
+    return A.airport_departure_hours(read_flights(spark, data_dir))

@@ -696,3 +696,31 @@ FROM flights WHERE cancelled = 0 AND diverted = 0
 GROUP BY dest
 ORDER BY avg_delay NULLS LAST, dest NULLS LAST
 """
+
+
+def airport_departure_hours(flights: DataFrame) -> DataFrame:
+    """Departures per origin airport and hour of actual departure over
+    flights not cancelled, ranked within each airport from its busiest hour
+    (rank 1 is the peak; ties go to the earlier hour).  Flights without a
+    valid departure time are left out."""
+    rows = flights.where(not_cancelled()).select(
+        "origin", departure_hour("dep_time").alias("dep_hour")
+    ).where(F.col("dep_hour").isNotNull())
+    counts = rows.groupBy("origin", "dep_hour").agg(F.count(F.lit(1)).alias("departures"))
+    ranked = top_k_per_group(
+        counts, ["origin"], [F.desc("departures"), F.asc("dep_hour")], None
+    )
+    return ranked.select("origin", "dep_hour", "departures", "rank").orderBy(*ascending("origin"), "rank")
+
+
+AIRPORT_DEPARTURE_HOURS_SQL = """
+SELECT origin, dep_hour, departures,
+       CAST(row_number() OVER (PARTITION BY origin ORDER BY departures DESC, dep_hour) AS INTEGER) AS rank
+FROM (
+  SELECT origin, CAST((dep_time // 100) % 24 AS INTEGER) AS dep_hour, count(*) AS departures
+  FROM flights
+  WHERE cancelled = 0 AND dep_time BETWEEN 0 AND 2400 AND dep_time % 100 <= 59
+  GROUP BY origin, dep_hour
+)
+ORDER BY origin NULLS LAST, rank
+"""
