@@ -46,3 +46,24 @@ def test_analyses_stay_on_the_jvm(flights, name):
 
 def test_top_k_plans_take_ordered(flights):
     assert "TakeOrderedAndProject" in plan(A.top_airports(flights, 10))
+
+
+def test_month_read_prunes_partitions(spark, flights, tmp_path):
+    from punctual.sinks.partitioned import read_by_month, write_by_month
+
+    out = str(tmp_path / "monthly")
+    write_by_month(flights, out)
+    p = plan(read_by_month(spark, out, "2007-03-01"))
+    assert "PartitionFilters: [isnotnull(month" in p and "2007-03-01" in p
+
+
+def test_global_index_matches_sorted_enumeration(spark):
+    from pyspark.sql import functions as F
+
+    from punctual.operators.indexing import with_global_index
+
+    # Made-up keys spread over many partitions, shuffled.
+    keys = [f"k{(i * 7919) % 5003:05d}" for i in range(5003)]
+    df = spark.createDataFrame([(k,) for k in keys], "key string").repartition(13)
+    got = with_global_index(df, [F.col("key")], "ix", partitions=11).collect()
+    assert sorted((r.ix, r.key) for r in got) == list(enumerate(sorted(keys)))
