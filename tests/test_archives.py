@@ -168,3 +168,52 @@ def test_spreading_large_archives_keeps_every_line(spark, data_root):
     assert_same_rows(AR.archive_records(spread_lines).collect(), together)
     report = AR.archive_report(spread_lines).collect()
     assert_same_rows(report, AR.archive_report(AR.archive_lines(archives)).collect())
+
+
+def brute_force_report(rows):
+    """Per-file status and counts in plain Python: zipfile plus csv."""
+    out = {}
+    for path, content in rows:
+        name = path.rsplit("/", 1)[-1].replace(".zip", ".csv")
+        try:
+            zf = zipfile.ZipFile(io.BytesIO(content or b""))
+            names = zf.namelist()
+            text = zf.read(name).decode("utf-8") if name in names else None
+        except Exception:
+            out[path] = ("bad_archive", 0, 0)
+            continue
+        if text is None:
+            out[path] = ("missing_member", 0, 0)
+            continue
+        widths = [len(next(csv.reader([line]))) for line in text.split("\n")[1:] if line.rstrip("\r")]
+        kept = sum(w >= 44 for w in widths)
+        short = len(widths) - kept
+        status = "empty" if not widths else ("short_row" if kept == 0 else "ok")
+        out[path] = (status, kept, short)
+    return out
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_report_matches_brute_force(spark, data_root, scale):
+    archives = spark.read.parquet(os.path.join(data_root, scale, "ontime_archives.parquet"))
+    expected = brute_force_report([(r.path, r.content) for r in archives.select("path", "content").collect()])
+    got = {r.path: (r.status, r.rows, r.short_rows) for r in AR.archive_report(AR.archive_lines(archives)).collect()}
+    assert got == expected
+
+
+def test_chain_publishes_all_six_outputs(spark, tree, tmp_dir):
+    from punctual.plans import analyses as A
+    from punctual.plans.chain import archives_to_ranking
+
+    from golden import golden_flights
+
+    summary = {r.output: (r.kind, r.rows) for r in archives_to_ranking(AR.scan_archives(spark, tree), f"{tmp_dir}/run").collect()}
+    flights = golden_flights(spark)
+    assert summary == {
+        "airport_traffic": ("report", A.airport_traffic(flights).count()),
+        "carrier_arrival_delay": ("report", A.carrier_arrival_delay(flights).count()),
+        "weekday_arrival_delay": ("report", A.weekday_arrival_delay(flights).count()),
+        "carriers_by_origin": ("keyed", A.carriers_by_origin(flights).count()),
+        "destinations_by_origin": ("keyed", A.destinations_by_origin(flights).count()),
+        "carriers_by_route": ("keyed", A.carriers_by_route(flights).count()),
+    }
