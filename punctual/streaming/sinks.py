@@ -97,3 +97,14 @@ def upsert_keyed(
         )
 
     return write
+
+
+def compact_upserts(
+    spark: SparkSession, path: str, schema: T.StructType, key: Sequence[str], snapshot: str
+) -> DataFrame:
+    """Resolve a per-batch upsert log into a snapshot table at `snapshot`
+    (one row per key) and return the snapshot.  The log itself is left in
+    place; a stream keeps appending to it, and later snapshots supersede
+    earlier ones."""
+    read_upserted(spark, path, schema, key).write.mode("overwrite").parquet(snapshot)
+    return spark.read.schema(schema).parquet(snapshot).select(*schema.fieldNames())

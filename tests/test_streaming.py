@@ -151,3 +151,15 @@ def test_keyed_upserts_hold_one_row_per_key(spark, tmp_dir, flights):
     assert_same_rows(rows, A.carriers_by_origin(flights).collect())
     assert sorted(f for f in os.listdir(os.path.join(out, "table")) if f.startswith("origin=")) == sorted(
         f"origin={o}" for o in {r.origin for r in rows})
+
+
+def test_compacting_the_upsert_log(spark, tmp_dir, flights):
+    from punctual.streaming.sinks import compact_upserts
+
+    landing = os.path.join(tmp_dir, "landing")
+    land(flights, landing, 3)
+    stream = Q.flight_stream(spark, landing + "/*", max_files_per_trigger=1)
+    out = os.path.join(tmp_dir, "out")
+    run_upsert_aggregate(Q.airport_traffic(stream), out, TRAFFIC_SCHEMA, ["airport"])
+    snapshot = compact_upserts(spark, f"{out}/table", TRAFFIC_SCHEMA, ["airport"], os.path.join(tmp_dir, "snap"))
+    assert_same_rows(snapshot.collect(), A.airport_traffic(flights).collect())
