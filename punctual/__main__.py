@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    spark-submit --py-files punctual.zip -m punctual JOB DATA_DIR [--output PATH] [--show N]
+    spark-submit --py-files punctual.zip punctual/__main__.py JOB DATA_DIR [--output PATH] [--show N]
     python -m punctual JOB DATA_DIR ...
 
 JOB is the name of a function in `punctual.jobs` (for example
