@@ -20,6 +20,7 @@ from punctual.functions.rawcsv import (
     raw_text_columns,
     typed_flight_columns,
 )
+from punctual.operators.selection import where_computed
 from punctual.schema import MIN_RAW_FIELDS
 
 
@@ -104,14 +105,13 @@ def validated_ingest(lines: DataFrame, quarantine_path: str) -> tuple[DataFrame,
     and the typed records of the valid lines only."""
     checked = raw_record_validation(lines, keep_text=True)
     (
-        checked.where(F.col("status") != "ok")
+        where_computed(checked, lambda row: row["status"] != "ok")
         .select("path", "line_no", "field_count", "status", "line")
         .write.mode("overwrite")
         .parquet(quarantine_path)
     )
-    records = checked.where(F.col("status") == "ok").select(
-        "path", "line_no", *typed_flight_columns("fields")
-    )
+    valid = where_computed(checked.select("path", "line_no", "status", "fields"), lambda row: row["status"] == "ok")
+    records = valid.select("path", "line_no", *typed_flight_columns("fields"))
     return checked.select("path", "line_no", "field_count", "status"), records
 
 

@@ -67,3 +67,12 @@ def test_global_index_matches_sorted_enumeration(spark):
     df = spark.createDataFrame([(k,) for k in keys], "key string").repartition(13)
     got = with_global_index(df, [F.col("key")], "ix", partitions=11).collect()
     assert sorted((r.ix, r.key) for r in got) == list(enumerate(sorted(keys)))
+
+
+def test_validation_splits_each_line_once(spark, data_root, tmp_path):
+    from punctual.sources import raw as R
+
+    lines = spark.read.parquet(os.path.join(data_root, "sf0.001", "ontime_lines.parquet"))
+    _, valid = R.validated_ingest(lines, str(tmp_path / "q"))
+    filters = [line for line in plan(valid).split("\n") if line.startswith(("Condition", "DataFilters"))]
+    assert filters and not any("regexp_extract_all" in line for line in filters)
