@@ -32,8 +32,13 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ontime_lines")
 
 
-def _decode_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def _decode_partitions(spark: SparkSession, archives: DataFrame) -> int | None:
+    """Spread the archives over more tasks only when the scan yields fewer
+    tasks than the session's shuffle partitions (an archive table stored in
+    a few row groups); a large tree already scans in many tasks, and
+    spreading it would move every compressed byte once more."""
+    wanted = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return wanted if archives.rdd.getNumPartitions() < wanted else None
 
 
 def archive_member_name(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +53,8 @@ def archive_output_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-file ingest outcome of the archive tree: status, records kept and short records skipped."""
-    lines = AR.archive_lines(_archives(spark, data_dir), partitions=_decode_partitions(spark))
+    archives = _archives(spark, data_dir)
+    lines = AR.archive_lines(archives, partitions=_decode_partitions(spark, archives))
     return AR.archive_report(lines)
 
 
@@ -56,7 +62,8 @@ def archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the archive tree into compact outputs and return the records
     read back from them."""
     out = scratch_path(spark, "archive_ingest")
-    return I.ingest_archives(_archives(spark, data_dir), out, partitions=_decode_partitions(spark))
+    archives = _archives(spark, data_dir)
+    return I.ingest_archives(archives, out, partitions=_decode_partitions(spark, archives))
 
 
 def archive_ingest_incremental(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
@@ -64,8 +71,9 @@ def archive_ingest_incremental(spark: SparkSession, data_dir: str, cutoff: str =
     only what arrived after it and return the merged table."""
     out = scratch_path(spark, "archive_ingest_incremental")
     archives = _archives(spark, data_dir)
-    I.incremental_ingest(archives, out, until=cutoff, partitions=_decode_partitions(spark))
-    return I.incremental_ingest(archives, out, partitions=_decode_partitions(spark))
+    partitions = _decode_partitions(spark, archives)
+    I.incremental_ingest(archives, out, until=cutoff, partitions=partitions)
+    return I.incremental_ingest(archives, out, partitions=partitions)
 
 
 def raw_field_projection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,4 +110,5 @@ def flights_partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
 def archives_to_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole chain from the archive tree to the published reports and keyed tables."""
     out = scratch_path(spark, "archives_to_ranking")
-    return chain(_archives(spark, data_dir), out, partitions=_decode_partitions(spark))
+    archives = _archives(spark, data_dir)
+    return chain(archives, out, partitions=_decode_partitions(spark, archives))
