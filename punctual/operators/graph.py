@@ -39,6 +39,17 @@ def weighted_edges(flights: DataFrame) -> DataFrame:
 # beyond it each step joins by shuffling instead.
 BROADCAST_NODES_LIMIT = 2_000_000
 
+# Rows per partition of the edge table inside the loop: the route graph is
+# small next to the flights, so a step over it should run as a few tasks,
+# not as many as the flight scan used.
+EDGE_ROWS_PER_PARTITION = 1_000_000
+
+
+def _sized(df: DataFrame, rows: int) -> DataFrame:
+    """`df` coalesced to one partition per EDGE_ROWS_PER_PARTITION rows."""
+    wanted = max(1, -(-rows // EDGE_ROWS_PER_PARTITION))
+    return df.coalesce(wanted) if df.rdd.getNumPartitions() > wanted else df
+
 
 def pagerank(
     flights: DataFrame,
@@ -72,8 +83,11 @@ def pagerank(
         .select("src", "dst", (F.lit(damping) * F.col("w") / F.col("_out")).alias("m"))
         .checkpoint()
     )
+    transitions = _sized(transitions, transitions.count())
     base = transitions.groupBy("dst").agg(F.sum("m").alias("y")).checkpoint()
-    small = base.count() <= BROADCAST_NODES_LIMIT
+    targets = base.count()
+    base = _sized(base, targets)
+    small = targets <= BROADCAST_NODES_LIMIT
 
     def step(y: DataFrame) -> DataFrame:
         sources = y.withColumnRenamed("dst", "src").withColumnRenamed("y", "_ys")
