@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-
 from punctual.functions import departure_hour, member_name, month_start, output_name, weekday_name
 
 
