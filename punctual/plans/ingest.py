@@ -55,6 +55,18 @@ MANIFEST_SCHEMA = T.StructType(
 
 COMPACT_READ_SCHEMA = T.StructType(FLIGHT_SCHEMA.fields + [T.StructField("output_name", T.StringType())])
 
+# Manifests of up to this many committed files are broadcast when outputs
+# are read back (a few hundred bytes per row); the join is then map-side
+# and prunes the output folders read to the committed ones.  Larger
+# manifests are joined by shuffling.
+BROADCAST_MANIFEST_ROWS = 1_000_000
+
+
+def _committed_side(kept: DataFrame) -> DataFrame:
+    """The committed-file side of a read-back join, broadcast when its
+    counted size allows."""
+    return F.broadcast(kept) if kept.count() <= BROADCAST_MANIFEST_ROWS else kept
+
 
 def _data(out_dir: str) -> str:
     return f"{out_dir.rstrip('/')}/data"
@@ -134,7 +146,7 @@ def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
     if done is None or not path_exists(spark, _data(out_dir)):
         return empty
     data = spark.read.schema(COMPACT_READ_SCHEMA).options(header=False, **CSV_TEXT_OPTIONS).csv(_data(out_dir))
-    kept = done.where(F.col("rows") > 0).select("path", "output_name")
+    kept = _committed_side(done.where(F.col("rows") > 0).select("path", "output_name"))
     return data.join(kept, "output_name").select(*INGESTED_COLUMNS)
 
 
@@ -250,4 +262,4 @@ def read_incremental(spark: SparkSession, out_dir: str) -> DataFrame:
         .select("archive_key")
     )
     data = spark.read.schema(TABLE_SCHEMA).parquet(_data(out_dir))
-    return data.join(latest, "archive_key", "left_semi").select(*INGESTED_COLUMNS)
+    return data.join(_committed_side(latest), "archive_key", "left_semi").select(*INGESTED_COLUMNS)
