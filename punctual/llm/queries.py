@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from punctual.llm import exact_dedup, language_id, licences, main_text, packing, quality, source_mixing
+from punctual.llm import exact_dedup, language_id, licences, main_text, near_dedup, packing, quality, source_mixing
 from punctual.llm.tables import read_documents, read_labels, read_pages
 
 
@@ -46,3 +46,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that documents state or hold."""
     return licences.licence_matches(read_documents(spark, data_dir))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its group of near duplicates."""
+    return near_dedup.near_duplicates(read_documents(spark, data_dir))
