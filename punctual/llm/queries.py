@@ -6,7 +6,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from punctual.llm import exact_dedup, language_id, licences, main_text, near_dedup, packing, quality, source_mixing
+from punctual.llm import (
+    exact_dedup,
+    language_id,
+    licences,
+    main_text,
+    near_dedup,
+    packing,
+    passages,
+    quality,
+    repeated_strings,
+    source_mixing,
+)
 from punctual.llm.tables import read_documents, read_labels, read_pages
 
 
@@ -51,3 +62,13 @@ def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its group of near duplicates."""
     return near_dedup.near_duplicates(read_documents(spark, data_dir))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages that occur earlier."""
+    return passages.without_repeated_passages(read_documents(spark, data_dir)).drop("kept_text")
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without strings that occur twice."""
+    return repeated_strings.without_repeated_strings(read_documents(spark, data_dir)).drop("kept")
