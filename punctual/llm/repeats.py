@@ -147,8 +147,6 @@ def with_lists(texts: DataFrame, rows: DataFrame) -> DataFrame:
     """Each text with the `start` and `n` of its `rows` as two lists."""
     lists = rows.groupBy(F.col("doc_id").alias("id")).agg(F.collect_list(F.struct("start", "n")).alias("runs"))
     lists = lists.select("id", "runs.start", "runs.n")
-    if small_side(rows) is not rows:
-        lists = F.broadcast(lists)
     return texts.join(lists, texts["doc_id"] == lists["id"], "left").drop("id")
 
 
@@ -197,18 +195,17 @@ def repeated_windows(texts: DataFrame, parse: Parse, keep_first: bool) -> DataFr
         ),
         "group-contents",
     )
-    copied = small_side(stored(contents.where("copies > 1").select("key", "content", "first"), "copied-groups"))
+    copied = contents.where("copies > 1").select("key", "content", "first")
     whole = groups.join(copied, ["key", "content"])
     if keep_first:
         whole = whole.where(place != F.col("first"))
     # Windows of different contents under one key, and of one that may repeat
     # itself, are compared one by one.
     several = contents.groupBy("key").agg((F.count("*") + F.max(F.col("again").cast("int"))).alias("n")).where("n > 1")
-    several = stored(several.select("key"), "compared-keys")
-    compared = contents.join(small_side(several), "key").select("first.doc_id", "first.start", "n")
-    windows = stored(window_rows(with_lists(texts, stored(compared, "compared-groups")), parse), "windows")
+    compared = contents.join(several.select("key"), "key").select("first.doc_id", "first.start", "n")
+    windows = stored(window_rows(with_lists(texts, compared), parse), "windows")
     same = windows.groupBy("hash").agg(F.count("*").alias("copies"), F.min(place).alias("first")).where("copies > 1")
-    single = windows.join(small_side(stored(same.drop("copies"), "repeated-windows")), "hash")
+    single = windows.join(same.drop("copies"), "hash")
     if keep_first:
         single = single.where(place != F.col("first"))
     return stored(
