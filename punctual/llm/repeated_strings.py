@@ -16,13 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from punctual.llm.repeats import Parse, Sequences, covered, listed, plain_texts, repeated_windows, with_lists
-from punctual.llm.words import EVERY_BYTE, Texts, run_hashes, text_blocks
+from punctual.llm.words import EVERY_BYTE, Texts, run_hashes, spans, text_blocks
 
 STRING_BYTES = 400
 TRIGGER_BYTES = 8
 # One in so many places ends a phrase.
 PHRASE_BYTES = 16
-MARGIN = 100
+MARGIN = 130
 
 
 def byte_units(texts: Texts) -> Sequences:
@@ -30,7 +30,9 @@ def byte_units(texts: Texts) -> Sequences:
 
 
 def phrase_ends(units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where phrases end, named by the bytes around."""
+    """Where phrases end, named by the bytes around.  Text that repeats a few
+    bytes may lack triggers; where there is none within reach of a place, the
+    place itself counts as an end."""
     if len(units) < 2 * MARGIN:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     low = units.astype(np.uint32)
@@ -39,6 +41,10 @@ def phrase_ends(units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         rolled *= np.uint32(0x01000193)
         rolled += low[i : len(low) - TRIGGER_BYTES + 1 + i]
     end = np.flatnonzero(rolled >> np.uint32(16) & np.uint32(PHRASE_BYTES - 1) == 0) + TRIGGER_BYTES
+    after = np.append(0, end) + MARGIN - TRIGGER_BYTES + 1
+    bare = np.maximum(np.append(end, len(units) + MARGIN) - MARGIN - after, 0)
+    if bare.any():
+        end = np.union1d(end, spans(after, bare))
     end = end[(end >= MARGIN) & (end <= len(units) - MARGIN)]
     return end, run_hashes(units, end - MARGIN, end + MARGIN)
 

@@ -21,10 +21,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from punctual.llm.tables import small_side, stored
+from punctual.llm.tables import BROADCAST_ROWS, small_side, stored
 from punctual.llm.words import Texts, run_hashes, spans, text_blocks
 
 GROUPS = "doc_id long, key long, content long, start long, n long, again boolean"
@@ -144,12 +144,30 @@ def find_groups(texts: DataFrame, parse: Parse) -> DataFrame:
 
 
 def with_lists(texts: DataFrame, rows: DataFrame) -> DataFrame:
-    """Each text with the `start` and `n` of its `rows` as two lists."""
+    """Each text with the `start` and `n` of its `rows`, a stored table, as
+    two lists.  Few rows are brought to the texts; many meet them in a
+    shuffle."""
     lists = rows.groupBy(F.col("doc_id").alias("id")).agg(F.collect_list(F.struct("start", "n")).alias("runs"))
     lists = lists.select("id", "runs.start", "runs.n")
+    if rows.count() <= BROADCAST_ROWS:
+        lists = F.broadcast(lists)
     return texts.join(lists, texts["doc_id"] == lists["id"], "left").drop("id")
 
 
+def joined_runs(runs: DataFrame) -> DataFrame:
+    """Runs of windows (`doc_id`, `start`, `n`) that touch, joined to one."""
+    earlier = Window.partitionBy("doc_id").orderBy("start", "n")
+    reached = F.max(F.col("start") + F.col("n")).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.coalesce(F.col("start") > F.col("reached"), F.lit(True)).cast("int")
+    return (
+        runs.withColumn("reached", reached)
+        .withColumn("run", F.sum(begins).over(earlier.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("doc_id", "run")
+        .agg(F.min("start").alias("start"), (F.max(F.col("start") + F.col("n")) - F.min("start")).alias("n"))
+        .drop("run")
+    )
+
+
 def window_rows(texts: DataFrame, parse: Parse) -> DataFrame:
     """`hash`, `doc_id` and `start` of every listed window."""
 
@@ -203,15 +221,14 @@ def repeated_windows(texts: DataFrame, parse: Parse, keep_first: bool) -> DataFr
     # itself, are compared one by one.
     several = contents.groupBy("key").agg((F.count("*") + F.max(F.col("again").cast("int"))).alias("n")).where("n > 1")
     compared = contents.join(several.select("key"), "key").select("first.doc_id", "first.start", "n")
+    compared = stored(compared, "compared-groups")
     windows = stored(window_rows(with_lists(texts, compared), parse), "windows")
     same = windows.groupBy("hash").agg(F.count("*").alias("copies"), F.min(place).alias("first")).where("copies > 1")
     single = windows.join(same.drop("copies"), "hash")
     if keep_first:
         single = single.where(place != F.col("first"))
-    return stored(
-        whole.select("doc_id", "start", "n").unionByName(single.select("doc_id", "start", F.lit(1).cast("long").alias("n"))),
-        "repeats",
-    )
+    single = single.select("doc_id", "start", F.lit(1).cast("long").alias("n"))
+    return stored(joined_runs(whole.select("doc_id", "start", "n").unionByName(single)), "repeats")
 
 
 def covered(start: np.ndarray, n: np.ndarray, window: int, size: int) -> np.ndarray:
