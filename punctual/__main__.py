@@ -33,7 +33,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="punctual", description="Run a flight punctuality job.")
     parser.add_argument("job", nargs="?")
     parser.add_argument("data_dir", nargs="?")
-    parser.add_argument("--output", help="write the result here as Parquet")
+    parser.add_argument("--output", help="write the result here, as Parquet or as the job's own files")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
@@ -46,7 +46,12 @@ def main(argv: list[str] | None = None) -> None:
     if args.job not in jobs or not args.data_dir:
         parser.error(f"unknown job {args.job!r} or missing data folder; see --list")
     spark = SparkSession.builder.appName(f"punctual-{args.job}").getOrCreate()
-    result = jobs[args.job](spark, args.data_dir)
+    job = jobs[args.job]
+    if "output" in inspect.signature(job).parameters:
+        # The job writes its own files, such as a report, to the folder.
+        job(spark, args.data_dir, output=args.output).show(args.show, truncate=False)
+        return
+    result = job(spark, args.data_dir)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:

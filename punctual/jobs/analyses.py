@@ -145,6 +145,11 @@ def route_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.route_arrival_delay(read_flights(spark, data_dir))
 
 
+def carrier_on_time_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each carrier's completed flights per month that arrive less than 15 minutes late."""
+    return A.carrier_on_time_share(read_flights(spark, data_dir))
+
+
 def monthly_carrier_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean arrival delay and count per calendar month and carrier over completed flights; a late
     row belongs to its own date's month."""

@@ -66,6 +66,11 @@ def archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.ingest_archives(archives, out, partitions=_decode_partitions(spark, archives))
 
 
+def ingest_folder(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Ingest a folder tree of ZIP archives into compact outputs below `output`."""
+    return I.ingest_archives(AR.scan_archives(spark, data_dir), output or scratch_path(spark, "ingest_folder"))
+
+
 def archive_ingest_incremental(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Load the archives up to `cutoff` as the earlier state, then ingest
     only what arrived after it and return the merged table."""

@@ -1,6 +1,7 @@
 """Publishing jobs: reports and keyed tables built from the flight table of
-a data folder, written below the session's shared checkpoint folder and
-returned as read back."""
+a data folder, returned as read back.  Reports go to the folder `output`, which
+must not exist; other tables, and reports without one, go below the session's
+shared checkpoint folder."""
 
 from __future__ import annotations
 
@@ -11,19 +12,19 @@ from punctual.session import scratch_path
 from punctual.sources.tables import read_flights
 
 
-def airport_traffic_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def airport_traffic_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish airport traffic as one sorted CSV report and read it back."""
-    return P.airport_traffic_report(read_flights(spark, data_dir), scratch_path(spark, "airport_traffic_report"))
+    return P.airport_traffic_report(read_flights(spark, data_dir), output or scratch_path(spark, "airport_traffic_report"))
 
 
-def carrier_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def carrier_delay_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the carrier arrival-delay ranking as one sorted CSV report and read it back."""
-    return P.carrier_delay_report(read_flights(spark, data_dir), scratch_path(spark, "carrier_delay_report"))
+    return P.carrier_delay_report(read_flights(spark, data_dir), output or scratch_path(spark, "carrier_delay_report"))
 
 
-def weekday_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekday_delay_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish and print the weekday arrival-delay ranking as one sorted CSV report."""
-    return P.weekday_delay_report(read_flights(spark, data_dir), scratch_path(spark, "weekday_delay_report"))
+    return P.weekday_delay_report(read_flights(spark, data_dir), output or scratch_path(spark, "weekday_delay_report"))
 
 
 def keyed_carriers_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -408,6 +408,30 @@ ORDER BY month NULLS LAST, avg_delay NULLS LAST, carrier NULLS LAST
 """
 
 
+ON_TIME_MINUTES = 15
+
+
+def carrier_on_time_share(flights: DataFrame) -> DataFrame:
+    """Per calendar month and carrier, the share of completed flights with a
+    known arrival delay that arrive less than 15 minutes late."""
+    on_time = F.count_if(F.col("arr_delay") < ON_TIME_MINUTES)
+    return (
+        flights.where(completed() & F.col("arr_delay").isNotNull())
+        .groupBy(month_start("flight_date").alias("month"), "carrier")
+        .agg(F.count("*").alias("flights"), on_time.alias("on_time"))
+        .withColumn("on_time_share", F.col("on_time") / F.col("flights"))
+    )
+
+
+CARRIER_ON_TIME_SHARE_SQL = """
+SELECT CAST(date_trunc('month', flight_date) AS DATE) AS month, carrier, count(*) AS flights,
+       count(*) FILTER (arr_delay < 15) AS on_time,
+       count(*) FILTER (arr_delay < 15) / count(*) AS on_time_share
+FROM flights WHERE cancelled = 0 AND diverted = 0 AND arr_delay IS NOT NULL
+GROUP BY month, carrier
+"""
+
+
 def carrier_weekday_arrival_delay(flights: DataFrame) -> DataFrame:
     """Mean arrival delay and count per carrier and weekday over completed
     flights, to compare carriers' weekly patterns."""

@@ -6,11 +6,12 @@ Compact outputs (`ingest_archives`, `resume_ingest`): one headerless
 eleven-field CSV output per usable archive, named by the archive's walk
 index, under `<out>/data/output_name=<name>/`, plus a manifest under
 `<out>/_manifest/` with one status row per file.  An archive's output is
-committed by its manifest row, written only after the output itself, so an
-interrupted run is resumed by ingesting exactly the files the manifest does
-not name; their outputs are replaced as a whole (dynamic partition
-overwrite).  Readers join outputs with manifest rows, so a half-written
-output of an uncommitted archive is never read.
+committed by its manifest row, written only after the output itself.
+`ingest_archives` replaces all that is there.  `resume_ingest` keeps what is
+committed for the tree as it is now: a row counts only while its file's path,
+output name, modification time and length are unchanged, and the others are
+withdrawn before any output is replaced.  Readers join outputs with manifest
+rows, so a half-written or outdated output is never read.
 
 Incremental table (`incremental_ingest`): Parquet keyed by archive path,
 `<out>/data/archive_key=<sha-256 of path>/`, a manifest of every file
@@ -30,11 +31,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from punctual.schema import FLIGHT_COLUMNS, FLIGHT_SCHEMA
-from punctual.session import path_exists
+from punctual.session import checkpoint_root, path_exists
 from punctual.sinks.reports import CSV_TEXT_OPTIONS
 from punctual.sources.archives import (
     archive_lines,
-    spread_for,
     archive_output_index,
     archive_records,
     archive_report,
@@ -50,6 +50,8 @@ MANIFEST_SCHEMA = T.StructType(
         T.StructField("status", T.StringType()),
         T.StructField("rows", T.LongType()),
         T.StructField("short_rows", T.LongType()),
+        T.StructField("modification_time", T.TimestampNTZType()),
+        T.StructField("length", T.LongType()),
     ]
 )
 
@@ -96,47 +98,66 @@ def resume_ingest(
     `archives` is the whole tree (walk indexes are positions in it);
     `select` optionally limits this run to some of its files, leaving the
     rest for a later run.  Running it again after completion changes
-    nothing.  Returns (path, eleven flight columns) of all committed
+    nothing, unless files were added, rewritten or removed.  Returns (path, eleven flight columns) of all committed
     archives."""
     spark = archives.sparkSession
-    index = archive_output_index(archives).select("path", "output_name")
-    pending = archives
-    if select is not None:
-        pending = pending.where(select)
+    versions = _file_versions(archives)
     done = committed_archives(spark, out_dir)
     if done is not None:
-        pending = pending.join(done.select("path"), "path", "left_anti")
+        checkpoint_root(spark)
+        valid = done.join(versions, _VERSION_COLUMNS, "left_semi").select(*MANIFEST_SCHEMA.fieldNames()).checkpoint()
+        if valid.count() < done.count():
+            valid.write.mode("overwrite").parquet(_manifest(out_dir))
+        versions = versions.join(_committed_side(valid.select("path")), "path", "left_anti")
+    pending = archives if select is None else archives.where(select)
+    return _ingest(pending, versions, out_dir, partitions, "dynamic")
 
-    # The index has one row per file, so it joins the file table, not the
-    # records: an archive holding a large share of all rows adds no skew.
-    named = pending.join(index, "path")
-    lines = archive_lines(
-        named, partitions=partitions, carry=("output_name",), spread_block_lines=spread_for(pending)
-    )
+
+_VERSION_COLUMNS = ["path", "output_name", "modification_time", "length"]
+
+
+def _file_versions(archives: DataFrame) -> DataFrame:
+    """Each file's output name and what tells one version of it from the next."""
+    checkpoint_root(archives.sparkSession)
+    listing = archives.select("path", F.col("modification_time").cast("timestamp_ntz"), F.col("length").cast("long"))
+    index = archive_output_index(archives).select("path", "output_name")
+    return listing.join(index, "path").select(*_VERSION_COLUMNS).checkpoint()
+
+
+def _ingest(
+    archives: DataFrame, versions: DataFrame, out_dir: str, partitions: int | None, replaced: str
+) -> DataFrame:
+    """Write the outputs and then the manifest rows of the archives that
+    `versions` names.  `replaced` is "dynamic" to replace their outputs only
+    and "static" to replace all that are there."""
+    # One row per file joins the file table, which is not shuffled for it.
+    named = archives.join(_committed_side(versions.select("path", "output_name")), "path")
+    lines = archive_lines(named, partitions=partitions, carry=("output_name",))
     lines = split_archive_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         records = archive_records(lines)
         (
             records.select(*FLIGHT_COLUMNS, "output_name")
             .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
+            .option("partitionOverwriteMode", replaced)
             .options(header=False, **CSV_TEXT_OPTIONS)
             .partitionBy("output_name")
             .csv(_data(out_dir))
         )
-        report = archive_report(lines)
+        report = archive_report(lines).join(versions, ["path", "output_name"])
         report.select(*MANIFEST_SCHEMA.fieldNames()).write.mode("append").parquet(_manifest(out_dir))
     finally:
         lines.unpersist()
-    return read_ingested(spark, out_dir)
+    return read_ingested(archives.sparkSession, out_dir)
 
 
 def ingest_archives(archives: DataFrame, out_dir: str, partitions: int | None = None) -> DataFrame:
-    """Ingest a whole archive tree into `out_dir`: one compact output per
-    usable archive, replacing an existing output of the same name, and one
-    manifest row per file.  Returns the ingested records with their
-    archive's path."""
-    return resume_ingest(archives, out_dir, partitions=partitions)
+    """Ingest a whole archive tree into `out_dir`, replacing what an earlier
+    ingest left there: one compact output per usable archive and one manifest
+    row per file.  Returns the ingested records with their archive's path."""
+    versions = _file_versions(archives)
+    archives.sparkSession.createDataFrame([], MANIFEST_SCHEMA).write.mode("overwrite").parquet(_manifest(out_dir))
+    return _ingest(archives, versions, out_dir, partitions, "static")
 
 
 def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -145,7 +166,7 @@ def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
     empty = spark.createDataFrame([], T.StructType([T.StructField("path", T.StringType())] + FLIGHT_SCHEMA.fields))
     if done is None or not path_exists(spark, _data(out_dir)):
         return empty
-    data = spark.read.schema(COMPACT_READ_SCHEMA).options(header=False, **CSV_TEXT_OPTIONS).csv(_data(out_dir))
+    data = spark.read.schema(COMPACT_READ_SCHEMA).options(header=False, multiLine=True, **CSV_TEXT_OPTIONS).csv(_data(out_dir))
     kept = _committed_side(done.where(F.col("rows") > 0).select("path", "output_name"))
     return data.join(kept, "output_name").select(*INGESTED_COLUMNS)
 
@@ -220,7 +241,7 @@ def incremental_ingest(
     run_id = uuid.uuid4().hex
 
     versions = fresh.select("path", "archive_key", F.col("modification_time").cast("timestamp_ntz"))
-    lines = archive_lines(fresh, partitions=partitions, spread_block_lines=spread_for(fresh))
+    lines = archive_lines(fresh, partitions=partitions)
     lines = split_archive_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         records = archive_records(lines).withColumn("archive_key", F.sha2("path", 256))

@@ -2,7 +2,8 @@
 
 Jobs that publish files or cut lineage write below the folder the cluster
 names in `spark.checkpoint.dir`, which must be shared storage visible to
-every executor.  The library never falls back to a machine-local folder.
+every executor.  Only in local mode, where one machine runs all tasks, does an
+unset folder mean a temporary one.
 """
 
 from __future__ import annotations
@@ -68,14 +69,12 @@ def sizing_conf(
     """Session settings sized for a cluster and an input volume.
 
     Scan tasks read about `partition_bytes` each.  Shuffles start with one
-    partition per `partition_bytes` of input, at least two and at most
-    sixteen per core: most shuffles here carry partial aggregates far
-    smaller than the input, and every extra reducer multiplies the map
-    output the driver tracks.  Adaptive execution then coalesces small
+    partition per `partition_bytes` of input and at least two per core, so
+    that one of whole rows fits too.  Adaptive execution then coalesces small
     partitions and splits skewed ones.  Arrow batches are capped by bytes as
     well as rows, since one archive row can hold many megabytes."""
     by_volume = (input_bytes // partition_bytes) if input_bytes else 0
-    partitions = max(2 * total_cores, min(by_volume, 16 * total_cores))
+    partitions = max(2 * total_cores, by_volume)
     return {
         **RECOMMENDED_CONF,
         "spark.sql.shuffle.partitions": str(partitions),

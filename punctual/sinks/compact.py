@@ -9,11 +9,16 @@ from punctual.schema import FLIGHT_COLUMNS, FLIGHT_SCHEMA
 from punctual.sinks.reports import CSV_TEXT_OPTIONS
 
 
+# Text may hold line breaks, so a file is read by one task; this bounds it.
+RECORDS_PER_FILE = 2_000_000
+
+
 def write_compact(flights: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Replace `path` with the flights as headerless eleven-field CSV; with
     `partition_by`, one folder of files per value of that column."""
     cols = list(FLIGHT_COLUMNS) + ([partition_by] if partition_by else [])
     writer = flights.select(*cols).write.mode("overwrite").options(header=False, **CSV_TEXT_OPTIONS)
+    writer = writer.option("maxRecordsPerFile", RECORDS_PER_FILE)
     if partition_by:
         writer = writer.option("partitionOverwriteMode", "static").partitionBy(partition_by)
     writer.csv(path)
@@ -21,7 +26,7 @@ def write_compact(flights: DataFrame, path: str, partition_by: str | None = None
 
 def read_compact(spark: SparkSession, path: str) -> DataFrame:
     """Compact CSV with the fixed flight schema, never inferred."""
-    return spark.read.schema(FLIGHT_SCHEMA).options(header=False, **CSV_TEXT_OPTIONS).csv(path)
+    return spark.read.schema(FLIGHT_SCHEMA).options(header=False, multiLine=True, **CSV_TEXT_OPTIONS).csv(path)
 
 
 # Reference SQL: the flight table, with empty text allowed to read back null.

@@ -17,10 +17,12 @@ MONTHLY_SCHEMA = T.StructType(FLIGHT_SCHEMA.fields + [T.StructField("month", T.D
 def write_by_month(flights: DataFrame, path: str, max_records_per_file: int = 2_000_000) -> None:
     """Replace `path` with the flights partitioned by their month.
 
-    No shuffle: every task writes the months it holds (the writer sorts its
-    rows by month locally), and files are capped in size."""
+    Rows are rebalanced by month first: adaptive execution splits large months
+    and joins small ones, so a month has few files however many tasks read the
+    flights."""
     (
         flights.select(*FLIGHT_COLUMNS, month_start("flight_date").alias("month"))
+        .hint("rebalance", "month")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .option("maxRecordsPerFile", max_records_per_file)

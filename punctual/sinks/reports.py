@@ -13,8 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 # CSV settings that keep text exactly: doubled quotes inside quoted fields,
-# and no trimming of leading or trailing spaces on write or read.
+# no trimming of leading or trailing spaces on write or read, and one line
+# separator, so that no other line break inside text is taken for it.
 CSV_TEXT_OPTIONS = {
+    "lineSep": "\n",
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -39,4 +41,4 @@ def write_report(
 
 def read_report(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read a report back, in file order, with its fixed schema."""
-    return spark.read.schema(schema).options(header=True, **CSV_TEXT_OPTIONS).csv(path)
+    return spark.read.schema(schema).options(header=True, multiLine=True, **CSV_TEXT_OPTIONS).csv(path)

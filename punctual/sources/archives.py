@@ -186,19 +186,6 @@ def archive_lines(
     return decoded
 
 
-# Archives up to this compressed size are decoded, parsed and written by one
-# task each; beyond it their lines are spread over many tasks after decoding.
-SPREAD_ARCHIVE_BYTES = 256 << 20
-SPREAD_BLOCK_LINES = 200_000
-
-
-def spread_for(archives: DataFrame) -> int | None:
-    """The line block size to spread decoded lines by, or None when every
-    archive is small.  Reads only the listing's `length` column."""
-    largest = archives.agg(F.max("length")).first()[0]
-    return SPREAD_BLOCK_LINES if largest is not None and largest > SPREAD_ARCHIVE_BYTES else None
-
-
 def _carried(lines: DataFrame) -> list[str]:
     return [c for c in lines.columns if c not in ("path", "status", "line_no", "line", "fields")]
 

@@ -8,6 +8,7 @@ import csv
 import datetime as dt
 import io
 import os
+import uuid
 import zipfile
 
 import pytest
@@ -217,3 +218,30 @@ def test_chain_publishes_all_six_outputs(spark, tree, tmp_dir):
         "destinations_by_origin": ("keyed", A.destinations_by_origin(flights).count()),
         "carriers_by_route": ("keyed", A.carriers_by_route(flights).count()),
     }
+
+
+def test_ingest_follows_a_changing_tree(spark, tmp_dir):
+    root = os.path.join(tmp_dir, "tree")
+    names = ["2008/m01.zip", "2008/m05.zip", "2008/m06.zip"]
+    build_tree(root, only=names)
+    full, resumed = os.path.join(tmp_dir, "full"), os.path.join(tmp_dir, "resumed")
+
+    def check():
+        archives = AR.scan_archives(spark, root)
+        fresh = I.ingest_archives(archives, os.path.join(tmp_dir, f"fresh-{uuid.uuid4().hex}")).collect()
+        assert_same_rows(I.ingest_archives(archives, full).collect(), fresh)
+        assert_same_rows(I.resume_ingest(archives, resumed).collect(), fresh)
+        return fresh
+
+    first = check()
+    # A file before the others moves their output names.
+    build_tree(root, only=["2008/late/m02.zip"])
+    added = check()
+    assert len(added) > len(first)
+    # A file gets new content under its old path.
+    with open(os.path.join(root, "2008/m01.zip"), "wb") as file:
+        file.write(zip_bytes({"m01.csv": member_text(GOLDEN_ROWS[:1])}))
+    assert len(check()) == len(added) - 6
+    # A file that is no longer in the tree is no longer in the result.
+    without = AR.scan_archives(spark, root).where(~F.col("path").endswith("m02.zip"))
+    assert len(I.resume_ingest(without, resumed).collect()) == 1

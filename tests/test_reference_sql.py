@@ -31,7 +31,7 @@ ANALYSES = [
     "top_carriers", "top_carriers_by_origin", "top_destinations_by_origin", "top_carriers_by_route",
     "carriers_by_origin_key_collapse", "destinations_by_origin_key_collapse", "carriers_by_route_key_collapse",
     "flights_exact_dedup", "flights_null_profile", "cancellation_diversion_rates",
-    "origin_departure_delay", "destination_arrival_delay", "airport_departure_hours",
+    "carrier_on_time_share", "origin_departure_delay", "destination_arrival_delay", "airport_departure_hours",
 ]
 
 OTHERS = [

@@ -90,3 +90,25 @@ def test_partitioned_write_round_trip_and_month_read(spark, tmp_dir):
     feb = read_by_month(spark, out, "2008-02-01").collect()
     assert sorted(r.flight_num for r in feb) == ["  7 ", "0101"]
     assert all(r.month == dt.date(2008, 2, 1) for r in feb)
+
+
+def test_line_breaks_in_text_survive_compact_csv(spark, tmp_dir):
+    from punctual.schema import FLIGHT_SCHEMA
+    from punctual.sinks.compact import read_compact, write_compact
+
+    texts = ["1\n2", "1\r2", "1\r\n2", "plain"]
+    rows = [(None, "AA", text, "ATL", "ORD", 1, 1.0, 2, 2.0, 0.0, 0.0) for text in texts]
+    write_compact(spark.createDataFrame(rows, FLIGHT_SCHEMA), f"{tmp_dir}/compact")
+    assert sorted(r.flight_num for r in read_compact(spark, f"{tmp_dir}/compact").collect()) == sorted(texts)
+
+
+def test_months_from_many_tasks_have_few_files(spark, tmp_dir):
+    import datetime
+    import glob
+
+    from punctual.schema import FLIGHT_SCHEMA
+    from punctual.sinks.partitioned import write_by_month
+
+    rows = [(datetime.date(2008, 1 + i % 6, 1), "AA", str(i), "ATL", "ORD", 1, 1.0, 2, 2.0, 0.0, 0.0) for i in range(400)]
+    write_by_month(spark.createDataFrame(rows, FLIGHT_SCHEMA).repartition(40), f"{tmp_dir}/months")
+    assert len(glob.glob(f"{tmp_dir}/months/*/*.parquet")) <= 12
