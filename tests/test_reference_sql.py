@@ -31,10 +31,11 @@ ANALYSES = [
     "top_carriers", "top_carriers_by_origin", "top_destinations_by_origin", "top_carriers_by_route",
     "carriers_by_origin_key_collapse", "destinations_by_origin_key_collapse", "carriers_by_route_key_collapse",
     "flights_exact_dedup", "flights_null_profile", "cancellation_diversion_rates",
-    "carrier_on_time_share", "origin_departure_delay", "destination_arrival_delay", "airport_departure_hours",
+    "origin_departure_delay", "destination_arrival_delay", "airport_departure_hours",
 ]
 
 OTHERS = [
+    (J.carrier_on_time_share, A.CARRIER_ON_TIME_SHARE_SQL, False),
     (J.airport_traffic_sql, A.AIRPORT_TRAFFIC_SQL, True),
     (JI.raw_field_projection, raw.RAW_FIELD_PROJECTION_SQL, False),
     (JI.raw_lines_ingest, raw.RAW_LINES_INGEST_SQL, False),
