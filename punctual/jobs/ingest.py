@@ -93,8 +93,11 @@ def raw_lines_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_record_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every data line; lines that fail go to a quarantine table."""
-    statuses, _valid = R.validated_ingest(_lines(spark, data_dir), scratch_path(spark, "quarantine"))
+    """Check every data line; lines that fail go to a quarantine table, the
+    others are typed and stored beside it."""
+    out = scratch_path(spark, "raw_record_validation")
+    statuses, records = R.validated_ingest(_lines(spark, data_dir), f"{out}/quarantine")
+    records.write.parquet(f"{out}/records")
     return statuses
 
 

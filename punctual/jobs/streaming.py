@@ -9,6 +9,8 @@ on the same checkpoint, a job resumes where it stopped.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -16,8 +18,7 @@ from punctual.session import scratch_path
 from punctual.sources.tables import table_stream_path
 from punctual.streaming import queries as Q
 from punctual.streaming.ingest import ingest_archive_stream
-from punctual.sinks.keyed import read_keyed
-from punctual.streaming.sinks import read_upserted, run_available, upsert_batches, upsert_keyed
+from punctual.streaming.sinks import read_upserted, run_available, upsert_batches
 
 TRAFFIC_SCHEMA = T.StructType([T.StructField("airport", T.StringType()), T.StructField("flights", T.LongType())])
 CARRIER_SCHEMA = T.StructType([T.StructField("carrier", T.StringType()), T.StructField("avg_delay", T.DoubleType())])
@@ -38,14 +39,20 @@ DAILY_SCHEMA = T.StructType(
 )
 
 
-def run_upsert_aggregate(result: DataFrame, out_dir: str, schema: T.StructType, key: list[str]) -> DataFrame:
+def run_upsert_aggregate(
+    result: DataFrame,
+    out_dir: str,
+    schema: T.StructType,
+    key: list[str],
+    partition_by: Sequence[str] = (),
+    cluster_by: Sequence[str] = (),
+) -> DataFrame:
     """Run a streaming aggregate in update mode into a keyed upsert table
     below `out_dir` and return the table's current state."""
-    spark = result.sparkSession
     table = f"{out_dir}/table"
-    writer = result.writeStream.outputMode("update").foreachBatch(upsert_batches(table))
-    run_available(writer, f"{out_dir}/checkpoint")
-    return read_upserted(spark, table, schema, key)
+    sink = upsert_batches(table, key, partition_by, cluster_by)
+    run_available(result.writeStream.outputMode("update").foreachBatch(sink), f"{out_dir}/checkpoint")
+    return read_upserted(result.sparkSession, table, schema, key)
 
 
 def _flights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,10 +91,9 @@ def run_keyed_aggregate(result: DataFrame, out_dir: str) -> DataFrame:
     """Run a streaming per-origin, per-carrier aggregate in update mode,
     upserting changed keys into a keyed table partitioned by origin, and
     return the table."""
-    table = f"{out_dir}/table"
-    sink = upsert_keyed(table, ["origin", "carrier"], ["origin"], ["avg_delay", "carrier"])
-    run_available(result.writeStream.outputMode("update").foreachBatch(sink), f"{out_dir}/checkpoint")
-    return read_keyed(result.sparkSession, table, ORIGIN_CARRIER_SCHEMA)
+    return run_upsert_aggregate(
+        result, out_dir, ORIGIN_CARRIER_SCHEMA, ["origin", "carrier"], ["origin"], ["avg_delay", "carrier"]
+    )
 
 
 def streaming_daily_airport_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,12 +104,12 @@ def streaming_daily_airport_traffic(spark: SparkSession, data_dir: str) -> DataF
     )
 
 
-def streaming_late_flight_drop(spark: SparkSession, data_dir: str, delay: str = "30 days") -> DataFrame:
-    """Daily airport traffic with a watermark; records too far behind the
-    newest date seen are dropped instead of reopening closed days."""
-    out = scratch_path(spark, "streaming_late_flight_drop")
+def traffic_without_late_flights(flights: DataFrame, out_dir: str, delay: str = "30 days") -> DataFrame:
+    """Daily airport traffic of a flight stream with a watermark; records too
+    far behind the newest date seen are dropped instead of reopening closed
+    days.  Run again on the same `out_dir` as more flights arrive."""
     return run_upsert_aggregate(
-        Q.watermarked_daily_traffic(_flights(spark, data_dir), delay), out, DAILY_SCHEMA, ["flight_date", "airport"]
+        Q.watermarked_daily_traffic(flights, delay), out_dir, DAILY_SCHEMA, ["flight_date", "airport"]
     )
 
 

@@ -25,13 +25,19 @@ def airports(flights: DataFrame) -> DataFrame:
     return endpoints(flights).where(F.col("airport").isNotNull()).select("airport").distinct()
 
 
-def weighted_edges(flights: DataFrame) -> DataFrame:
-    """(src, dst, w): flights per ordered pair of distinct, non-null airports."""
-    legs = flights.where(
-        F.col("origin").isNotNull() & F.col("dest").isNotNull() & (F.col("origin") != F.col("dest"))
-    )
-    return legs.groupBy(F.col("origin").alias("src"), F.col("dest").alias("dst")).agg(
-        F.count(F.lit(1)).alias("w")
+def route_table(flights: DataFrame, legs_filter: Column | None = None) -> DataFrame:
+    """(origin, dest, legs): each pair of airports that any flight has, null
+    ones included, with its number of flights that pass `legs_filter`.  It is
+    stored, so that the graph comes from one scan of the flights."""
+    checkpoint_root(flights.sparkSession)
+    legs = F.count(F.lit(1)) if legs_filter is None else F.count_if(legs_filter)
+    return flights.groupBy("origin", "dest").agg(legs.alias("legs")).checkpoint()
+
+
+def weighted_edges(routes: DataFrame) -> DataFrame:
+    """(src, dst, w): legs per ordered pair of distinct, non-null airports."""
+    return routes.where((F.col("origin") != F.col("dest")) & (F.col("legs") > 0)).select(
+        F.col("origin").alias("src"), F.col("dest").alias("dst"), F.col("legs").alias("w")
     )
 
 
@@ -55,7 +61,6 @@ def pagerank(
     flights: DataFrame,
     damping: float = 0.85,
     tolerance: float = 2e-4,
-    max_iterations: int = 1000,
     block: int = 10,
 ) -> DataFrame:
     """PageRank of every airport, with edges weighted by flight counts and
@@ -73,10 +78,9 @@ def pagerank(
     over a block of steps, which bounds the remaining error per airport by
     tolerance * damping**block / (1 - damping**block).  The vector's row
     count is measured before it is broadcast."""
-    spark = flights.sparkSession
-    checkpoint_root(spark)
-    nodes = airports(flights).checkpoint()
-    edges = weighted_edges(flights)
+    routes = route_table(flights)
+    nodes = airports(routes)
+    edges = weighted_edges(routes)
     out_weight = edges.groupBy("src").agg(F.sum("w").alias("_out"))
     transitions = (
         edges.join(out_weight, "src")
@@ -97,13 +101,11 @@ def pagerank(
         return base.unionByName(flow).groupBy("dst").agg(F.sum("y").alias("y"))
 
     y = base
-    done = 0
-    while done < max_iterations:
+    while True:
         previous = y
         for _ in range(block):
             y = step(y)
         y = y.checkpoint()
-        done += block
         worst = (
             y.join(previous.withColumnRenamed("y", "_prev"), "dst")
             .agg(F.max(F.abs(F.col("y") - F.col("_prev")) / (F.lit(1.0) + F.col("y"))).alias("c"))
@@ -122,17 +124,10 @@ def reachable_from(flights: DataFrame, source: str, legs_filter: Column | None =
     """Every airport reachable from `source` by flown legs, with the fewest
     legs needed (breadth-first, one join per level).  The source has 0 hops
     when it appears in any flight."""
-    spark = flights.sparkSession
-    checkpoint_root(spark)
-    rows = flights if legs_filter is None else flights.where(legs_filter)
-    legs = (
-        rows.where(F.col("origin").isNotNull() & F.col("dest").isNotNull())
-        .select(F.col("origin").alias("src"), F.col("dest").alias("dst"))
-        .distinct()
-        .checkpoint()
-    )
+    routes = route_table(flights, legs_filter)
+    legs = weighted_edges(routes).select("src", "dst")
     start = (
-        flights.where((F.col("origin") == source) | (F.col("dest") == source))
+        routes.where((F.col("origin") == source) | (F.col("dest") == source))
         .select(F.lit(source).alias("airport"), F.lit(0).alias("hops"))
         .limit(1)
         .checkpoint()
@@ -162,19 +157,12 @@ def connected_components(flights: DataFrame) -> DataFrame:
     """Each airport with the byte-wise smallest code of its connected group,
     linking airports flown between in either direction.  Labels spread by
     taking the minimum over neighbours until no label changes."""
-    spark = flights.sparkSession
-    checkpoint_root(spark)
-    nodes = airports(flights).checkpoint()
-    pairs = flights.where(
-        F.col("origin").isNotNull() & F.col("dest").isNotNull() & (F.col("origin") != F.col("dest"))
-    ).select(F.col("origin").alias("a"), F.col("dest").alias("b"))
+    routes = route_table(flights)
+    pairs = weighted_edges(routes).select("src", "dst")
     links = (
-        pairs.select(F.col("a").alias("src"), F.col("b").alias("dst"))
-        .unionByName(pairs.select(F.col("b").alias("src"), F.col("a").alias("dst")))
-        .distinct()
-        .checkpoint()
+        pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct().checkpoint()
     )
-    labels = nodes.select("airport", F.col("airport").alias("component"))
+    labels = airports(routes).select("airport", F.col("airport").alias("component")).checkpoint()
     while True:
         offered = links.join(labels.withColumnRenamed("airport", "src"), "src").select(
             F.col("dst").alias("airport"), "component"

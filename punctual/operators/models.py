@@ -54,17 +54,13 @@ def schedule_features(flights: DataFrame) -> DataFrame:
 
 
 def _encoders(categories) -> list:
-    stages = []
-    for c in categories:
-        stages.append(StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep"))
-    stages.append(
-        OneHotEncoder(
-            inputCols=[f"{c}_ix" for c in categories],
-            outputCols=[f"{c}_vec" for c in categories],
-            handleInvalid="keep",
-        )
-    )
-    return stages
+    indexes = [f"{c}_ix" for c in categories]
+    vectors = [f"{c}_vec" for c in categories]
+    # One indexer for all columns counts their codes in one pass.
+    return [
+        StringIndexer(inputCols=list(categories), outputCols=indexes, handleInvalid="keep"),
+        OneHotEncoder(inputCols=indexes, outputCols=vectors, handleInvalid="keep"),
+    ]
 
 
 def _split(examples: DataFrame, split_date: str):

@@ -149,17 +149,45 @@ def test_keyed_upserts_hold_one_row_per_key(spark, tmp_dir, flights):
     rows = table.collect()
     assert len({(r.origin, r.carrier) for r in rows}) == len(rows)
     assert_same_rows(rows, A.carriers_by_origin(flights).collect())
-    assert sorted(f for f in os.listdir(os.path.join(out, "table")) if f.startswith("origin=")) == sorted(
-        f"origin={o}" for o in {r.origin for r in rows})
-
-
-def test_compacting_the_upsert_log(spark, tmp_dir, flights):
-    from punctual.streaming.sinks import compact_upserts
-
-    landing = os.path.join(tmp_dir, "landing")
-    land(flights, landing, 3)
-    stream = Q.flight_stream(spark, landing + "/*", max_files_per_trigger=1)
-    out = os.path.join(tmp_dir, "out")
-    run_upsert_aggregate(Q.airport_traffic(stream), out, TRAFFIC_SCHEMA, ["airport"])
-    snapshot = compact_upserts(spark, f"{out}/table", TRAFFIC_SCHEMA, ["airport"], os.path.join(tmp_dir, "snap"))
-    assert_same_rows(snapshot.collect(), A.airport_traffic(flights).collect())
+    folders = {f for _, names, _ in os.walk(os.path.join(out, "table")) for f in names if f.startswith("origin=")}
+    assert folders == {f"origin={o}" for o in {r.origin for r in rows}}
+
+
+def test_upserts_are_bounded_and_survive_a_stop_at_any_point(spark, tmp_dir):
+    from punctual.streaming.sinks import read_upserted, upsert_batches
+
+    table = os.path.join(tmp_dir, "table")
+    schema = "origin string, carrier string, avg_delay double"
+    empty = spark.createDataFrame([], schema)
+    key = ["origin", "carrier"]
+    sink = upsert_batches(table, key, ["origin"], ["carrier"], snapshot_batches=3)
+    want = {}
+
+    def change(number):
+        return {("A", f"c{number % 4}"): float(number), (None if number % 2 else "B", None): float(number)}
+
+    def rows(changes):
+        return spark.createDataFrame([(*k, v) for k, v in changes.items()], schema)
+
+    def current():
+        found = read_upserted(spark, table, empty.schema, key).collect()
+        assert len({(r.origin, r.carrier) for r in found}) == len(found)
+        return {(r.origin, r.carrier): r.avg_delay for r in found}
+
+    assert current() == {}
+    for number in range(11):
+        sink(rows(change(number)), number)
+        want |= change(number)
+        assert current() == want
+    changes, snapshots = (sorted(os.listdir(os.path.join(table, kind))) for kind in ("changes", "snapshots"))
+    assert len(changes) <= 6 and len(snapshots) == 2
+    # A batch and its snapshot stop half-way: neither is read, and the replay
+    # by a new process completes both.
+    for kind in ("changes", "snapshots"):
+        rows({("A", "c0"): -1.0}).write.partitionBy("origin").parquet(f"{table}/{kind}/batch_id=11")
+        os.remove(f"{table}/{kind}/batch_id=11/_SUCCESS")
+    assert current() == want
+    again = upsert_batches(table, key, ["origin"], ["carrier"], snapshot_batches=3)
+    for _ in range(2):
+        again(rows(change(11)), 11)
+        assert current() == want | change(11)
