@@ -5,7 +5,9 @@ each of several random orders the least ones are taken and put back into text
 order.  Documents that agree in such a sample share shingles in the same
 sequence, so the samples answer to edits rather than to common words.
 Documents that share a sample are compared with a few of its documents, in
-full: by the Jaccard similarity of their shingles and by banded alignment."""
+full: by the Jaccard similarity of their shingles and by banded alignment.
+Where a sample holds many documents that are not alike, they are parted by two
+samples at a time and compared again."""
 
 from __future__ import annotations
 
@@ -117,6 +119,35 @@ def candidate_links(sketches: DataFrame) -> DataFrame:
     )
 
 
+def with_roots(documents: DataFrame, roots: DataFrame, id_col: str, name: str) -> DataFrame:
+    """`documents` with the least id of each one's group so far as `name`."""
+    known = roots.select(F.col("id").alias(id_col), F.col("root").alias(name))
+    return documents.join(known, id_col, "left").withColumn(name, F.coalesce(name, id_col))
+
+
+def between_groups(links: DataFrame, roots: DataFrame) -> DataFrame:
+    """The links (`a`, `b`) that would join different groups."""
+    return with_roots(with_roots(links, roots, "a", "root_a"), roots, "b", "root_b").where("root_a <> root_b").select("a", "b")
+
+
+def crowded(sketches: DataFrame, roots: DataFrame) -> DataFrame:
+    """Documents of samples that hold several groups and more documents than
+    were all compared, as when many share a passage.  Their `samples` are now
+    any two of the old ones taken together: similar documents share many of
+    these, while those that share only a passage part."""
+    members = with_roots(sketches.select("doc_id", F.explode("samples").alias("sample")), roots, "doc_id", "root")
+    crowds = (
+        members.groupBy("sample")
+        .agg(F.count("*").alias("n"), F.min("root").alias("least"), F.max("root").alias("most"))
+        .where((F.col("n") > HUBS + 1) & (F.col("least") < F.col("most")))
+    )
+    ids = stored(members.join(small_side(stored(crowds.select("sample"), "crowded-samples")), "sample").select("doc_id").distinct(), "crowded")
+    both = F.expr(
+        "flatten(transform(samples, (one, i) -> transform(slice(samples, i + 2, size(samples)), other -> xxhash64(one, other))))"
+    )
+    return sketches.join(small_side(ids), "doc_id", "left_semi").select("doc_id", both.alias("samples"))
+
+
 def common_words(a: list[int], b: list[int], band: int) -> int:
     """Length of the longest common subsequence that pairs no words more than
     `band` places apart.  A row of the alignment is one whole number whose
@@ -217,7 +248,9 @@ def near_duplicates(
     )
     copies = small_side(copies).drop("n")
     firsts = sketches.join(copies, "digest", "left").withColumn("first_id", F.coalesce("first_id", "doc_id"))
-    links = stored(candidate_links(firsts.where("doc_id = first_id").dropDuplicates(["doc_id"])), "candidate-links")
+    single = firsts.where("doc_id = first_id").dropDuplicates(["doc_id"]).select("doc_id", "samples")
+    links = stored(candidate_links(single), "candidate-links")
+    # Every document of a shared sample has a link.
     involved = stored(links.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "candidates")
     text = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     texts = stored(
@@ -231,14 +264,13 @@ def near_duplicates(
     )
     similar = stored(verified(best, texts, least_similarity), "similar-documents")
     roots = small_side(components(similar))
-    other = (
-        links.join(best, ["a", "b"], "left_anti")
-        .join(roots.select(F.col("id").alias("a"), F.col("root").alias("root_a")), "a", "left")
-        .join(roots.select(F.col("id").alias("b"), F.col("root").alias("root_b")), "b", "left")
-        .where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b"))
-        .select("a", "b")
-    )
+    other = between_groups(links.join(best, ["a", "b"], "left_anti"), roots)
     more = stored(verified(stored(other, "other-links"), texts, least_similarity), "similar-documents")
+    if not more.isEmpty():
+        similar = similar.unionByName(more)
+        roots = small_side(components(similar))
+    other = between_groups(candidate_links(crowded(single, roots)).join(links, ["a", "b"], "left_anti"), roots)
+    more = stored(verified(stored(other, "crowded-links"), texts, least_similarity), "similar-documents")
     if not more.isEmpty():
         roots = small_side(components(similar.unionByName(more)))
     class_id = F.coalesce("root", "first_id")

@@ -110,6 +110,18 @@ def test_near_duplicates(spark):
     assert drop_near_duplicates(documents).count() == len(set(found.values()))
 
 
+def test_near_duplicates_among_many_that_share_a_passage(spark):
+    # Made-up numbers: all documents share 170 of 200 words, pairs share 198.
+    pick = random.Random(6)
+    passage = [str(i) for i in range(170)]
+    rows = []
+    for i in range(0, 160, 2):
+        own = [str(pick.random()) for _ in range(30)]
+        rows += [(i, " ".join(passage + own)), (i + 1, " ".join(passage + own[:-2] + ["new", str(i)]))]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 0.9).collect()
+    assert {r.doc_id: r.class_id for r in found} == {i: i - i % 2 for i in range(160)}
+
+
 def test_banded_alignment():
     def plain(a, b, band):
         best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
