@@ -5,11 +5,16 @@ each of several random orders the least ones are taken and put back into text
 order.  Documents that agree in such a sample share shingles in the same
 sequence, so the samples answer to edits rather than to common words.
 Documents that share a sample are compared with a few of its documents, in
-full: by the Jaccard similarity of their shingles and by banded alignment."""
+full: by the Jaccard similarity of their shingles and by banded alignment.
+
+A passage that many documents share also gives them common samples.  What
+comparing with a few leaves open there is settled by rare shingles: similar
+documents must share one of the least frequent fifth of their shingles."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +34,9 @@ SAMPLES = 16
 SAMPLE_SHINGLES = 3
 # Documents of each sample that all others of it are compared with.
 HUBS = 3
+# Shingles are counted by this many leading bits of their hash.  Counts only
+# order the shingles, so those that share a count cost time, not links.
+COUNT_BITS = 20
 
 
 def shingles(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -98,25 +106,103 @@ def sketched(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return rows.mapInArrow(sketch, "doc_id long, digest binary, samples array<long>")
 
 
-def candidate_links(sketches: DataFrame) -> DataFrame:
+def shared_samples(members: DataFrame) -> DataFrame:
+    """`sample`, its number `n` of documents and the few, `hubs`, that the
+    others are compared with, for samples of several documents."""
+    hubs = [F.min("doc_id")] + [F.min_by("doc_id", F.xxhash64("doc_id", F.lit(i))) for i in range(1, HUBS)]
+    return members.groupBy("sample").agg(F.count("*").alias("n"), F.array_distinct(F.array(*hubs)).alias("hubs")).where("n > 1")
+
+
+def candidate_links(members: DataFrame, shared: DataFrame) -> DataFrame:
     """`a`, `b` and `shared`, the samples through which document a is to be
     compared with document b: one of few that stand for a sample."""
-    members = sketches.select("doc_id", F.explode("samples").alias("sample"))
-    hubs = [F.min("doc_id")] + [F.min_by("doc_id", F.xxhash64("doc_id", F.lit(i))) for i in range(1, HUBS)]
-    shared = (
-        members.groupBy("sample")
-        .agg(F.count("*").alias("n"), *(hub.alias(f"hub{i}") for i, hub in enumerate(hubs)))
-        .where("n > 1")
-    )
     return (
         members.join(shared, "sample")
-        .select("doc_id", F.explode(F.array_distinct(F.array(*(f"hub{i}" for i in range(HUBS))))).alias("hub"))
+        .select("doc_id", F.explode("hubs").alias("hub"))
         .where("doc_id <> hub")
         .groupBy(F.greatest("doc_id", "hub").alias("a"), F.least("doc_id", "hub").alias("b"))
         .agg(F.count("*").alias("shared"))
     )
 
 
+def left_apart(members: DataFrame, shared: DataFrame, roots: DataFrame) -> DataFrame:
+    """`doc_id` and group (`root`) of the documents of samples that hold
+    several groups and documents not compared with each other."""
+    crowded = shared.where(F.col("n") > F.size("hubs") + 1).select("sample")
+    grouped = members.join(crowded, "sample").join(roots, F.col("doc_id") == F.col("id"), "left")
+    grouped = stored(grouped.select("sample", "doc_id", F.coalesce("root", "doc_id").alias("root")), "crowded-samples")
+    open_samples = grouped.groupBy("sample").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most")
+    return grouped.join(open_samples, "sample", "left_semi").select("doc_id", "root").distinct()
+
+
+def distinct_shingles(texts: pa.Array) -> Iterator[tuple[range, np.ndarray, np.ndarray]]:
+    """Block by block: the rows, their different shingles, and each one's row."""
+    for block in text_blocks(texts):
+        hashes, n = shingles(words_of(block))
+        text = np.repeat(np.arange(len(n)), n)
+        order = np.lexsort((hashes, text))
+        hashes, text = hashes[order], text[order]
+        new = np.ones(len(order), bool)
+        new[1:] = (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1])
+        yield block.rows, hashes[new], text[new]
+
+
+def shingle_counts(texts: DataFrame) -> np.ndarray:
+    """In how many texts shingles occur, by the leading bits of their hash."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << COUNT_BITS, np.int64)
+        for batch in batches:
+            for _, hashes, _ in distinct_shingles(batch.column(0)):
+                total += np.bincount(hashes >> np.uint64(64 - COUNT_BITS), minlength=len(total))
+        place = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(place, pa.int32()), pa.array(total[place])], names=["place", "n"])
+
+    # At most 2 ** COUNT_BITS rows reach the driver, whatever the corpus.
+    found = texts.select("text").mapInArrow(count, "place int, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(1 << COUNT_BITS, np.int64)
+    counts[found["place"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
+def rarest_shingles(batches: Iterator[pa.RecordBatch], counts: np.ndarray, least: float) -> Iterator[pa.RecordBatch]:
+    """Each document's least frequent shingles, as many as it takes to share
+    one with every similar document, with their `place` and its `size`."""
+    for batch in batches:
+        for rows, hashes, text in distinct_shingles(batch.column("text")):
+            order = np.lexsort((hashes, counts[hashes >> np.uint64(64 - COUNT_BITS)], text))
+            size = np.bincount(text, minlength=len(rows))
+            first = np.cumsum(size) - size
+            wanted = np.where(size > 0, size - np.ceil(least * size - 1e-6).astype(np.int64) + 1, 0)
+            wanted = np.minimum(wanted, size)
+            own = np.repeat(np.arange(len(rows)), wanted)
+            at = spans(first, wanted)
+            part = batch.slice(rows.start, len(rows)).select(["doc_id", "root"]).take(pa.array(own))
+            columns = [*part.columns, pa.array(hashes[order[at]].view(np.int64)), pa.array(at - first[own]), pa.array(size[own])]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "root", "shingle", "place", "size"])
+
+
+def remaining_links(texts: DataFrame, least: float) -> DataFrame:
+    """`a` and `b`: all documents of different groups (`root`) that may be
+    similar, as they share a rare shingle and enough shingles may follow."""
+    rarest = partial(rarest_shingles, counts=shingle_counts(texts), least=least)
+    rare = stored(texts.mapInArrow(rarest, "doc_id long, root long, shingle long, place long, size long"), "rare-shingles")
+    groups = rare.groupBy("shingle").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most")
+    rare = stored(rare.join(groups, "shingle", "left_semi"), "rare-shingles")
+    # Documents meet the groups of a shingle first, so those of one large
+    # group never meet each other.
+    meeting = rare.join(rare.select("shingle", F.col("root").alias("other")).distinct(), "shingle").where("root < other")
+    others = rare.select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("doc_id", "root", "place", "size")))
+    possible = F.least(F.col("size") - F.col("place"), F.col("size_b") - F.col("place_b"))
+    needed = least / (1 + least) * (F.col("size") + F.col("size_b")) - 1e-6
+    return (
+        meeting.join(others, (meeting.shingle == others.shingle) & (F.col("other") == F.col("root_b")))
+        .where(possible >= needed)
+        .select(F.greatest("doc_id", "doc_id_b").alias("a"), F.least("doc_id", "doc_id_b").alias("b"))
+        .distinct()
+    )
+
+
 def common_words(a: list[int], b: list[int], band: int) -> int:
     """Length of the longest common subsequence that pairs no words more than
     `band` places apart.  A row of the alignment is one whole number whose
@@ -199,6 +285,13 @@ def verified(links: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     return pairs.mapInArrow(compare, "a long, b long")
 
 
+def joined_groups(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """The groups `roots` (`id`, `root`) after joining those that `links` connect."""
+    if links.isEmpty():
+        return roots
+    return small_side(components(roots.select(F.col("id").alias("a"), F.col("root").alias("b")).unionByName(links)))
+
+
 def near_duplicates(
     documents: DataFrame, least_similarity: float = LEAST_SIMILARITY, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -217,7 +310,10 @@ def near_duplicates(
     )
     copies = small_side(copies).drop("n")
     firsts = sketches.join(copies, "digest", "left").withColumn("first_id", F.coalesce("first_id", "doc_id"))
-    links = stored(candidate_links(firsts.where("doc_id = first_id").dropDuplicates(["doc_id"])), "candidate-links")
+    different = firsts.where("doc_id = first_id").dropDuplicates(["doc_id"])
+    members = different.select("doc_id", F.explode("samples").alias("sample"))
+    shared = stored(shared_samples(members), "shared-samples")
+    links = stored(candidate_links(members, shared), "candidate-links")
     involved = stored(links.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "candidates")
     text = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     texts = stored(
@@ -239,8 +335,11 @@ def near_duplicates(
         .select("a", "b")
     )
     more = stored(verified(stored(other, "other-links"), texts, least_similarity), "similar-documents")
-    if not more.isEmpty():
-        roots = small_side(components(similar.unionByName(more)))
+    roots = joined_groups(roots, more)
+    apart = small_side(stored(left_apart(members, shared, roots), "documents-apart"))
+    rest = remaining_links(stored(texts.join(apart, "doc_id"), "texts-apart"), least_similarity)
+    rest = stored(rest.join(links, ["a", "b"], "left_anti"), "remaining-links")
+    roots = joined_groups(roots, stored(verified(rest, texts, least_similarity), "similar-documents"))
     class_id = F.coalesce("root", "first_id")
     return firsts.join(roots, F.col("first_id") == F.col("id"), "left").select(
         "doc_id", class_id.alias("class_id"), (F.col("doc_id") == class_id).alias("kept")

@@ -18,7 +18,7 @@ from punctual.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from punctual.llm.language_id import identify_languages, learn_languages
 from punctual.llm.licences import licence_matches
 from punctual.llm.main_text import article_text, main_texts
-from punctual.llm.near_dedup import common_words, drop_near_duplicates, near_duplicates
+from punctual.llm.near_dedup import common_words, drop_near_duplicates, near_duplicates, remaining_links
 from punctual.llm.packing import TOKENIZER_FILE, best_fit, pack_documents
 from punctual.llm.passages import without_repeated_passages
 from punctual.llm.quality import quality_verdicts
@@ -122,6 +122,54 @@ def test_near_duplicates_among_many_that_share_a_passage(spark):
     assert {r.doc_id: r.class_id for r in found} == {i: i - i % 2 for i in range(160)}
 
 
+def test_near_duplicates_equal_those_of_all_pairs(spark):
+    # Made-up numbers: 400 documents share most of their words, and some are
+    # copies with a few words changed, so alike by more or less than 0.8.
+    pick = random.Random(8)
+    passage = [str(i) for i in range(100)]
+    texts = []
+    for i in range(400):
+        if i % 4 == 3:
+            words = list(texts[pick.randrange(i)])
+            for _ in range(pick.randint(1, 4)):
+                words[pick.randrange(len(words))] = str(pick.random())
+        else:
+            words = passage + [str(pick.random()) for _ in range(pick.randint(10, 60))]
+        texts.append(words)
+    shingles = [{tuple(words[i : i + 5]) for i in range(len(words) - 4)} for words in texts]
+    group = list(range(len(texts)))
+    for i, mine in enumerate(shingles):
+        for j in range(i):
+            both = len(mine & shingles[j])
+            if both >= 0.8 * (len(mine) + len(shingles[j]) - both) and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    assert len(set(group)) > 200
+    rows = [(i, " ".join(words)) for i, words in enumerate(texts)]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in found} == dict(enumerate(group))
+
+
+def test_remaining_links_hold_all_similar_pairs_of_different_groups(spark):
+    pick = random.Random(9)
+    rows = [(0, 0, ""), (1, 1, "one"), (2, 2, "one")]
+    for i in range(3, 150):
+        words = [str(k) for k in range(pick.choice([1, 4, 5, 9, *range(40, 60)]))]
+        words[pick.randrange(len(words))] = str(pick.randint(0, 3))
+        rows.append((i, i - i % 3, " ".join(words)))
+    shingles = [{tuple(t.split()[k : k + 5]) for k in range(max(len(t.split()) - 4, min(len(t.split()), 1)))} for _, _, t in rows]
+    similar = {
+        (i, j)
+        for i in range(len(rows))
+        for j in range(i)
+        if rows[i][1] != rows[j][1] and len(shingles[i] & shingles[j]) >= 0.8 * max(len(shingles[i] | shingles[j]), 1)
+    }
+    texts = spark.createDataFrame(rows, "doc_id long, root long, text string")
+    found = {(r.a, r.b) for r in remaining_links(texts, 0.8).collect()}
+    assert len(similar) > 50 and similar <= found
+    assert all(rows[a][1] != rows[b][1] for a, b in found)
+
+
 def test_banded_alignment():
     def plain(a, b, band):
         best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
