@@ -189,14 +189,17 @@ def remaining_links(texts: DataFrame, least: float) -> DataFrame:
     rare = stored(texts.mapInArrow(rarest, "doc_id long, root long, shingle long, place long, size long"), "rare-shingles")
     groups = rare.groupBy("shingle").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most")
     rare = stored(rare.join(groups, "shingle", "left_semi"), "rare-shingles")
-    # Documents meet the groups of a shingle first, so those of one large
-    # group never meet each other.
-    meeting = rare.join(rare.select("shingle", F.col("root").alias("other")).distinct(), "shingle").where("root < other")
-    others = rare.select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("doc_id", "root", "place", "size")))
+    # The smaller of two similar documents has their first common shingle among
+    # its very rarest.  The larger one meets the groups of such a shingle first,
+    # so documents of one large group never meet each other.
+    smaller = rare.where(F.col("place") <= (1 - least) / (1 + least) * F.col("size") + 1e-6)
+    groups = smaller.select("shingle", F.col("root").alias("other")).distinct()
+    meeting = rare.join(groups, "shingle").where("root <> other")
+    smaller = smaller.select(F.col("shingle").alias("shingle_b"), *(F.col(c).alias(f"{c}_b") for c in ("doc_id", "root", "place", "size")))
     possible = F.least(F.col("size") - F.col("place"), F.col("size_b") - F.col("place_b"))
     needed = least / (1 + least) * (F.col("size") + F.col("size_b")) - 1e-6
     return (
-        meeting.join(others, (meeting.shingle == others.shingle) & (F.col("other") == F.col("root_b")))
+        meeting.join(smaller, F.expr("shingle = shingle_b AND other = root_b AND size >= size_b"))
         .where(possible >= needed)
         .select(F.greatest("doc_id", "doc_id_b").alias("a"), F.least("doc_id", "doc_id_b").alias("b"))
         .distinct()
