@@ -1,117 +1,198 @@
-"""Quality rules: word and repetition measures, and perplexity bands.
+"""Quality rules: word and repetition measures, and perplexity bounds.
 
-Perplexity comes from a modified Kneser-Ney model of byte trigrams.  Spark
-counts the trigrams of the reference documents, all that are labelled good
-(or every document, where none is).  A trigram is a number below 2**24, which
-bounds the model; it is kept as a sorted array of trigrams with their log
-probabilities, and back-off values for pairs.  The reference documents'
-perplexities set an upper and a lower bound for each language."""
+Perplexity comes from a modified Kneser-Ney model of word pairs, counted over
+the reference documents: all that are labelled good (or every document, where
+none is).  The texts are dealt into two halves by their hash, and each half is
+scored by the model of the other, so no text is scored by what it taught.
+
+A text's log probability is a sum over its words and pairs: each word adds its
+own log probability and its back-off, and each pair that the model knows adds
+what it gains over backing off.  The model is therefore one table of hashes and
+values.  It stays distributed and is joined to the texts' words and pairs; only
+a bounded number of the most frequent ones is broadcast.  The reference
+documents' perplexities set an upper bound for each language.  There is no lower
+one: near copies of good texts score low, and repetition has its own measure."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from punctual.llm.exact_dedup import without_ids
 from punctual.llm.tables import small_side, stored
-from punctual.llm.words import Texts, Words, byte_hashes, run_hashes, spans, text_blocks, words_of
+from punctual.llm.words import Texts, Words, byte_hashes, mixed, run_hashes, spans, text_blocks, words_of
 
 SYMBOLS = np.zeros(256, bool)
 SYMBOLS[list(b"#*$%&|<>")] = True
 REPEAT_WORDS = 8
 LEAST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
-# The bounds lie this many times as far from a language's median as its 5th
-# and 95th percentiles do.
-BAND_WIDTH = 6.0
+# Words and pairs whose values are broadcast at most.
+FREQUENT_GRAMS = 1 << 20
+# The share of reference documents beyond their bound.
+BEYOND = 0.001
 # A language with fewer reference documents takes the bounds of all together.
 LEAST_REFERENCES = 50
 
 MEASURES = (
-    "doc_id long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-    "n_repeat_words long, log_perplexity double"
+    "doc_id long, lang string, text_hash long, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
+    "n_repeat_words long"
 )
 
 
-def trigrams(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Byte trigrams of a block as numbers, and how many each text has."""
-    size = texts.end - texts.begin
-    count = np.maximum(size - 2, 0)
-    data = texts.data.astype(np.int32)
-    if len(data) < 3:
-        return np.zeros(0, np.int32), count
-    codes = (data[:-2] << 16) | (data[1:-1] << 8) | data[2:]
-    if len(texts.rows) > 1:
-        codes = codes[spans(texts.begin, count)]
-    return codes, count
+def text_hash(text_col: str) -> Column:
+    return F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))
+
+
+def half_words(texts: Texts, half: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words of every text with a mark for its end, as keys whose last bit
+    names the model they belong to, and each key's text."""
+    words = words_of(texts)
+    count = np.diff(words.first)
+    keys = np.insert(words.hash, words.first[1:], np.uint64(0))
+    text = np.repeat(np.arange(len(count)), count + 1)
+    own = half[text].astype(np.uint64)
+    keys = mixed(keys + own + np.uint64(1)) & ~np.uint64(1) | own
+    return keys.view(np.int64), text
+
+
+def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    second = second.view(np.uint64)
+    return (second << np.uint64(17) | second >> np.uint64(47)).view(np.int64) ^ first
 
 
-def count_trigrams(documents: DataFrame, text_col: str = "text") -> DataFrame:
-    """`trigram` and `n`, its occurrences in all texts."""
+def pair_key(first: Column, second: Column) -> Column:
+    """`pair_keys` as a column."""
+    turned = F.shiftleft(second, 17).bitwiseOR(F.shiftrightunsigned(second, 47))
+    return turned.bitwiseXOR(first)
+
+
+def count_pairs(documents: DataFrame, text_col: str = "text") -> DataFrame:
+    """`first`, `second` and `n`: neighbouring words of all texts, for the
+    model of the half that the text is not in."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            half = 1 - (batch.column(1).to_numpy() & 1)
             for block in text_blocks(batch.column(0), 1 << 23):
-                found, n = np.unique(trigrams(block)[0], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], names=["trigram", "n"])
-
-    counted = documents.select(text_col).mapInArrow(count, "trigram int, n long")
-    return counted.groupBy("trigram").agg(F.sum("n").alias("n"))
-
-
-@dataclass
-class TrigramModel:
-    """`trigram` is sorted; a trigram (a, b, c) that it lacks has the log
-    probability backoff[a, b] + pair[b, c]."""
-
-    trigram: np.ndarray
-    log_p: np.ndarray
-    backoff: np.ndarray
-    pair: np.ndarray
-
-    def table(self) -> np.ndarray:
-        """Log probabilities of all trigrams."""
-        every = (self.backoff.reshape(256, 256, 1) + self.pair.reshape(1, 256, 256)).reshape(-1)
-        every[self.trigram] = self.log_p
-        return every
-
-
-def discounts(n: np.ndarray) -> np.ndarray:
-    """Modified Kneser-Ney discounts for counts 0, 1, 2 and 3 or more."""
-    of = [float(np.count_nonzero(n == k)) for k in range(5)]
-    y = of[1] / max(of[1] + 2 * of[2], 1.0)
-    return np.array([0.0, *(np.clip(k - (k + 1) * y * of[k + 1] / max(of[k], 1.0), 0.1, k - 0.1) for k in (1, 2, 3))])
-
-
-def kneser_ney(trigram: np.ndarray, n: np.ndarray) -> TrigramModel:
-    """The model of counted trigrams.  Pairs and single bytes weigh by the
-    number of different bytes they follow; an unseen byte keeps a share."""
-    order = np.argsort(trigram)
-    trigram, n = trigram[order], n[order]
-    pair, pair_n = np.unique(trigram & 0xFFFF, return_counts=True)
-    byte, byte_n = np.unique(pair & 0xFF, return_counts=True)
-
-    def level(code: np.ndarray, count: np.ndarray, contexts: int) -> tuple[np.ndarray, np.ndarray]:
-        """Each code's own share of its context, and what contexts pass on."""
-        context, taken = code >> 8, discounts(count)[np.minimum(count, 3)]
-        total = np.bincount(context, count, contexts)
-        passed = np.where(total > 0, np.bincount(context, taken, contexts) / np.maximum(total, 1), 1.0)
-        return (count - taken) / total[context], passed
-
-    own, passed = level(byte, byte_n, 1)
-    p_byte = np.full(256, passed[0] / 256)
-    p_byte[byte] += own
-    own, passed = level(pair, pair_n, 256)
-    p_pair = (passed[:, None] * p_byte).reshape(-1)
-    p_pair[pair] += own
-    own, passed = level(trigram, n, 1 << 16)
-    log_p = np.log(own + passed[trigram >> 8] * p_pair[trigram & 0xFFFF])
-    return TrigramModel(trigram, *(x.astype(np.float32) for x in (log_p, np.log(passed), np.log(p_pair))))
+                keys, text = half_words(block, half[block.rows.start : block.rows.stop])
+                at = np.flatnonzero(text[1:] == text[:-1])
+                _, one, n = np.unique(pair_keys(keys[at], keys[at + 1]), return_index=True, return_counts=True)
+                columns = [keys[at[one]], keys[at[one] + 1], n]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["first", "second", "n"])
+
+    counted = documents.select(text_col, text_hash(text_col)).mapInArrow(count, "first long, second long, n long")
+    return counted.groupBy("first", "second").agg(F.sum("n").alias("n"))
+
+
+def discount(counts: DataFrame, n: str) -> Column:
+    """The modified Kneser-Ney discount of column `n`, from how many rows of
+    `counts` hold 1, 2, 3 and 4 there."""
+    of = {k: 0 for k in range(1, 5)} | {r[0]: r[1] for r in counts.where(F.col(n) <= 4).groupBy(n).count().collect()}
+    y = of[1] / max(of[1] + 2 * of[2], 1)
+    one, two, more = (min(max(k - (k + 1) * y * of[k + 1] / max(of[k], 1), 0.1), k - 0.1) for k in (1, 2, 3))
+    return F.when(F.col(n) == 1, one).when(F.col(n) == 2, two).otherwise(F.lit(more))
+
+
+def kneser_ney(pairs: DataFrame) -> tuple[DataFrame, list[float]]:
+    """The model of counted pairs: `gram` (a word's or pair's key), `n` and
+    `value`, and for both halves the log probability of an unknown word, which
+    the values of words are relative to."""
+    taken = discount(pairs, "n")
+    contexts = pairs.groupBy(F.col("first").alias("context")).agg(
+        F.sum("n").alias("total"), F.log(F.sum(taken) / F.sum("n")).alias("log_passed")
+    )
+    followers = stored(pairs.groupBy(F.col("second").alias("word")).agg(F.count("*").alias("before")), "followers")
+    # Single words weigh by the number of different words they follow.
+    less = discount(followers, "before")
+    half = F.col("word").bitwiseAND(F.lit(1)).alias("half")
+    sums = {r[0]: r for r in followers.groupBy(half).agg(F.sum("before"), F.sum(less), F.count("*")).collect()}
+    total = [float(sums[h][1]) if h in sums else 1.0 for h in (0, 1)]
+    unknown = [sums[h][2] / sums[h][1] / (sums[h][3] + 1) if h in sums else 1.0 for h in (0, 1)]
+    by_half = lambda key, values: F.when(key.bitwiseAND(F.lit(1)) == 0, values[0]).otherwise(F.lit(values[1]))
+    word = F.coalesce("word", "context")
+    own = F.coalesce((F.col("before") - less) / by_half(word, total), F.lit(0.0))
+    words = stored(
+        followers.join(contexts, F.col("word") == F.col("context"), "full").select(
+            word.alias("word"),
+            F.coalesce("total", F.lit(1)).alias("total"),
+            F.coalesce("log_passed", F.lit(0.0)).alias("log_passed"),
+            F.log(own + by_half(word, unknown)).alias("log_p"),
+        ),
+        "model-words",
+    )
+    log_unknown = [float(np.log(p)) for p in unknown]
+    side = small_side(words)
+    first = side.select(F.col("word").alias("first"), "total", "log_passed")
+    second = side.select(F.col("word").alias("second"), "log_p")
+    gain = F.log1p((F.col("n") - taken) / F.col("total") / F.exp(F.col("log_passed") + F.col("log_p")))
+    known = pairs.join(first, "first").join(second, "second")
+    single = F.col("log_passed") + F.col("log_p") - by_half(F.col("word"), log_unknown)
+    model = known.select(pair_key(F.col("first"), F.col("second")).alias("gram"), "n", gain.alias("value")).unionByName(
+        words.select(F.col("word").alias("gram"), F.col("total").alias("n"), single.alias("value"))
+    )
+    return stored(model, "language-model"), log_unknown
+
+
+def perplexities(documents: DataFrame, model: DataFrame, log_unknown: list[float], text_col: str) -> DataFrame:
+    """`scored_hash` of every different text and its `log_perplexity`, a mean
+    per word."""
+    size = F.floor(F.log2("n")).cast("int")
+    least, room = 64, FREQUENT_GRAMS
+    for power, grams in sorted(model.groupBy(size).count().collect(), reverse=True):
+        room -= grams
+        if room < 0:
+            break
+        least = power
+    frequent = model.where(size >= least).select("gram", "value").toArrow().sort_by("gram")
+    shared = documents.sparkSession.sparkContext.broadcast(
+        (frequent["gram"].to_numpy(), frequent["value"].to_numpy().astype(np.float32))
+    )
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grams, values = shared.value
+        for batch in batches:
+            hashes = batch.column(1).to_numpy()
+            for block in text_blocks(batch.column(0)):
+                own = hashes[block.rows.start : block.rows.stop]
+                keys, text = half_words(block, own & 1)
+                at = np.flatnonzero(text[1:] == text[:-1])
+                tokens = np.bincount(text, minlength=len(own))
+                keys = np.concatenate([keys, pair_keys(keys[at], keys[at + 1])])
+                text = np.concatenate([text, text[at]])
+                value = np.zeros(len(keys))
+                rare = np.ones(len(keys), bool)
+                if len(grams):
+                    place = np.minimum(np.searchsorted(grams, keys), len(grams) - 1)
+                    rare = grams[place] != keys
+                    value = np.where(rare, 0.0, values[place])
+                known = np.bincount(text, value, len(own)) + tokens * np.where(own & 1, log_unknown[1], log_unknown[0])
+                # A text's own row has its hash for a key, which spreads them.
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(np.concatenate([own, own[text[rare]]])),
+                        pa.array(np.concatenate([own, keys[rare]])),
+                        pa.array(np.concatenate([tokens, np.zeros(rare.sum(), np.int64)])),
+                        pa.array(np.concatenate([known, np.zeros(rare.sum())])),
+                    ],
+                    names=["scored_hash", "key", "tokens", "known"],
+                )
+
+    looked_up = documents.select(text_col, text_hash(text_col)).mapInArrow(
+        look_up, "scored_hash long, key long, tokens long, known double"
+    )
+    rest = model.where(size < least).select("gram", "value")
+    # Equal texts add up to a multiple of both sums.
+    return (
+        looked_up.join(rest, F.col("key") == F.col("gram"), "left")
+        .where("tokens > 0 OR value IS NOT NULL")
+        .groupBy("scored_hash")
+        .agg((-F.sum(F.col("known") + F.coalesce("value", F.lit(0.0))) / F.sum("tokens")).alias("log_perplexity"))
+    )
 
 
 def repeated_words(words: Words, width: int = REPEAT_WORDS) -> np.ndarray:
@@ -153,24 +234,18 @@ def sums(values: np.ndarray, texts: Texts) -> np.ndarray:
     return total[texts.end] - total[texts.begin]
 
 
-def measured(documents: DataFrame, model: TrigramModel, id_col: str, text_col: str, lang_col: str) -> DataFrame:
-    """Measures and log perplexity (a mean per byte) of every document."""
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+def measured(documents: DataFrame, id_col: str, text_col: str, lang_col: str) -> DataFrame:
+    """Measures of every document."""
     names = [x.split()[0] for x in MEASURES.split(", ")]
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        log_p = shared.value.table()
         for batch in batches:
-            for block in text_blocks(batch.column(2)):
+            for block in text_blocks(batch.column(3)):
                 words = words_of(block)
                 worded = np.zeros(len(block.data) + 1, np.int32)
                 worded[words.start] += 1
                 worded[words.end] -= 1
                 letters = (np.cumsum(worded[:-1]) > 0) & ((block.data & 0xC0) != 0x80)
-                codes, count = trigrams(block)
-                total = np.concatenate([[0.0], np.cumsum(log_p[codes], dtype=np.float64)])
-                last = np.cumsum(count)
-                mean = (total[last - count] - total[last]) / np.maximum(count, 1)
                 own = batch.slice(block.rows.start, len(block.rows))
                 columns = [
                     np.diff(words.first),
@@ -180,32 +255,30 @@ def measured(documents: DataFrame, model: TrigramModel, id_col: str, text_col: s
                     repeated_words(words),
                 ]
                 yield pa.RecordBatch.from_arrays(
-                    [own.column(0), own.column(1), *(pa.array(c, pa.int64()) for c in columns), pa.array(mean)],
+                    [*own.columns[:3], *(pa.array(c, pa.int64()) for c in columns)],
                     names=names,
                 )
 
     rows = documents.select(
-        F.col(id_col).cast("long").alias("doc_id"), F.col(lang_col).cast("string").alias("lang"), F.col(text_col)
+        F.col(id_col).cast("long").alias("doc_id"),
+        F.col(lang_col).cast("string").alias("lang"),
+        text_hash(text_col).alias("text_hash"),
+        F.col(text_col),
     )
     return rows.mapInArrow(measure, MEASURES)
 
 
 def bands(measures: DataFrame, references: DataFrame | None) -> DataFrame:
-    """`band_lang`, `least` and `most` log perplexity; the row whose language
+    """`band_lang` and `most`, the highest log perplexity; the row whose language
     is null holds for documents of no or a rarely labelled language."""
     known = measures.where(F.col("n_words") >= LEAST_WORDS)
     if references is not None:
         known = known.join(references, known["doc_id"] == references["reference_id"], "left_semi")
-    cut = F.percentile_approx("log_perplexity", [0.05, 0.5, 0.95], 10000)
+    cut = F.percentile_approx("log_perplexity", 1 - BEYOND, 10000)
     by_lang = known.where("lang IS NOT NULL").groupBy(F.col("lang").alias("band_lang"))
     every = known.groupBy().agg(F.lit(None).cast("string").alias("band_lang"), cut.alias("cut"), F.count("*").alias("n"))
     each = by_lang.agg(cut.alias("cut"), F.count("*").alias("n")).where(F.col("n") >= LEAST_REFERENCES)
-    low, middle, high = (F.col("cut")[i] for i in range(3))
-    return every.unionByName(each).select(
-        "band_lang",
-        (middle - BAND_WIDTH * (middle - low)).alias("least"),
-        (middle + BAND_WIDTH * (high - middle)).alias("most"),
-    )
+    return every.unionByName(each).select("band_lang", F.col("cut").alias("most"))
 
 
 def quality_verdicts(
@@ -221,9 +294,9 @@ def quality_verdicts(
 
     `base_failed` marks texts of fewer than 20 words and texts of which more
     than 30 % of the words lie in runs of 8 words found twice or more; of the
-    others, `kept` holds for those inside their language's perplexity band.
+    others, `kept` holds for those within their language's perplexity bound.
     A null text has no words.  `labels` (`doc_id`, `quality` 0 or 1) names
-    the good documents that the model and the bands come from."""
+    the good documents that the model and the bounds come from."""
     references, good = None, documents
     if labels is not None:
         references = stored(
@@ -236,16 +309,18 @@ def quality_verdicts(
             references = None
         else:
             good = chosen
-    counted = count_trigrams(good, text_col).toArrow()
-    model = kneser_ney(counted["trigram"].to_numpy(), counted["n"].to_numpy())
-    measures = stored(measured(documents, model, id_col, text_col, lang_col), "quality-measures")
+    model, log_unknown = kneser_ney(stored(count_pairs(good, text_col), "word-pairs"))
+    scores = small_side(stored(perplexities(documents, model, log_unknown, text_col), "perplexities"))
+    measures = stored(
+        measured(documents, id_col, text_col, lang_col).join(scores, F.col("text_hash") == F.col("scored_hash")),
+        "quality-measures",
+    )
     # One row for each language; the row without one always exists.
     limits = stored(bands(measures, references), "perplexity-bands")
     overall = limits.where("band_lang IS NULL").first()
     failed = (F.col("n_words") < LEAST_WORDS) | (
         100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")
     )
-    least = F.coalesce("least", F.lit(overall["least"]).cast("double"), F.lit(float("-inf")))
     most = F.coalesce("most", F.lit(overall["most"]).cast("double"), F.lit(float("inf")))
     return measures.join(limits, F.col("lang") == F.col("band_lang"), "left").select(
         "doc_id",
@@ -255,7 +330,7 @@ def quality_verdicts(
         "n_dup_lines",
         "n_repeat_words",
         failed.alias("base_failed"),
-        (~failed & F.col("log_perplexity").between(least, most)).alias("kept"),
+        (~failed & (F.col("log_perplexity") <= most)).alias("kept"),
         "log_perplexity",
     )
 

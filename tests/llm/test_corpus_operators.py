@@ -225,6 +225,30 @@ def test_quality_measures(spark, documents):
     assert quality_verdicts(documents.limit(0)).count() == 0
 
 
+def follow(pick: random.Random, words: list[str], n: int = 200) -> str:
+    """A made-up text in which each word has only three successors."""
+    at, text = pick.randrange(len(words)), []
+    for _ in range(n):
+        text.append(words[at])
+        at = (3 * at + pick.randrange(3)) % len(words)
+    return " ".join(text)
+
+
+def made_up_words(pick: random.Random, letters: str) -> list[str]:
+    return ["".join(pick.choices(letters, k=pick.randint(2, 8))) for _ in range(300)]
+
+
+def test_quality_rejects_known_words_in_senseless_order(spark):
+    pick = random.Random(11)
+    words = made_up_words(pick, "abcdefghij")
+    rows = [(i, follow(pick, words), "en") for i in range(240)]
+    rows += [(i, " ".join(pick.sample(text.split(), 200)), "en") for i, (_, text, _) in enumerate(rows[:40], 240)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1) for i in range(200)], "doc_id long, quality int")
+    kept = {r.doc_id for r in quality_verdicts(documents, labels).where("kept").collect()}
+    assert kept >= set(range(200)) and len(kept & set(range(200, 240))) >= 38 and not kept & set(range(240, 280))
+
+
 def test_languages(spark):
     # Made-up syllables stand for two languages.
     pick = random.Random(4)
