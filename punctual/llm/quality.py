@@ -1,8 +1,8 @@
 """Quality rules: word and repetition measures, and perplexity bounds.
 
 Perplexity comes from a modified Kneser-Ney model of word pairs, counted over
-the reference documents: all that are labelled good (or every document, where
-none is).  The texts are dealt into two halves by their hash, and each half is
+the reference documents: all that are labelled good, and for languages with few
+of them every document that passes the base rules.  The texts are dealt into two halves by their hash, and each half is
 scored by the model of the other, so no text is scored by what it taught.
 
 A text's log probability is a sum over its words and pairs: each word adds its
@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from punctual.llm.exact_dedup import without_ids
+from punctual.llm.language_id import identify_languages, learn_languages
 from punctual.llm.tables import small_side, stored
 from punctual.llm.words import Texts, Words, byte_hashes, mixed, run_hashes, spans, text_blocks, words_of
 
@@ -35,7 +36,8 @@ MOST_REPEATED_PERCENT = 30
 FREQUENT_GRAMS = 1 << 20
 # The share of reference documents beyond their bound.
 BEYOND = 0.001
-# A language with fewer reference documents takes the bounds of all together.
+# A language with fewer good documents is judged by all of its documents that
+# pass the base rules.
 LEAST_REFERENCES = 50
 
 MEASURES = (
@@ -268,17 +270,37 @@ def measured(documents: DataFrame, id_col: str, text_col: str, lang_col: str) ->
     return rows.mapInArrow(measure, MEASURES)
 
 
-def bands(measures: DataFrame, references: DataFrame | None) -> DataFrame:
-    """`band_lang` and `most`, the highest log perplexity; the row whose language
-    is null holds for documents of no or a rarely labelled language."""
-    known = measures.where(F.col("n_words") >= LEAST_WORDS)
-    if references is not None:
-        known = known.join(references, known["doc_id"] == references["reference_id"], "left_semi")
-    cut = F.percentile_approx("log_perplexity", 1 - BEYOND, 10000)
-    by_lang = known.where("lang IS NOT NULL").groupBy(F.col("lang").alias("band_lang"))
-    every = known.groupBy().agg(F.lit(None).cast("string").alias("band_lang"), cut.alias("cut"), F.count("*").alias("n"))
-    each = by_lang.agg(cut.alias("cut"), F.count("*").alias("n")).where(F.col("n") >= LEAST_REFERENCES)
-    return every.unionByName(each).select("band_lang", F.col("cut").alias("most"))
+def with_languages(documents: DataFrame, measures: DataFrame, text_col: str, lang_col: str) -> DataFrame:
+    """`measures` with `own_lang`: the language given, or for documents without
+    one the language of the others that their text fits best."""
+    if measures.where("lang IS NULL").isEmpty():
+        return measures.withColumn("own_lang", F.col("lang"))
+    known = documents.where(F.col(lang_col).isNotNull())
+    filters = learn_languages(known.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text")))
+    unknown = documents.where(F.col(lang_col).isNull()).select(text_hash(text_col).alias("id"), F.col(text_col).alias("text"))
+    found = identify_languages(unknown, filters, "id").groupBy(F.col("doc_id").alias("found_hash"))
+    fitting = small_side(stored(found.agg(F.first("lang_pred").alias("lang_pred")), "fitting-languages"))
+    return measures.join(fitting, F.col("text_hash") == F.col("found_hash"), "left").withColumn(
+        "own_lang", F.coalesce("lang", "lang_pred")
+    )
+
+
+def with_references(measures: DataFrame, labels: DataFrame | None) -> DataFrame:
+    """`measures` with `reference`: whether the model and the bounds come from
+    this document.  It is labelled good, or passes the base rules and is of a
+    language with too few good documents."""
+    if labels is None:
+        return measures.withColumn("reference", ~F.col("base_failed"))
+    good = labels.where("quality = 1").select(F.col("doc_id").alias("good_id")).distinct()
+    marked = measures.join(small_side(stored(good, "good-documents")), F.col("doc_id") == F.col("good_id"), "left")
+    usable = F.col("good_id").isNotNull() & ~F.col("base_failed")
+    enough = stored(
+        marked.where(usable).groupBy(F.col("own_lang").alias("labelled_lang")).count().where(F.col("count") >= LEAST_REFERENCES),
+        "labelled-languages",
+    )
+    return marked.join(small_side(enough), F.col("own_lang") == F.col("labelled_lang"), "left").withColumn(
+        "reference", ~F.col("base_failed") & (F.col("good_id").isNotNull() | F.col("labelled_lang").isNull())
+    )
 
 
 def quality_verdicts(
@@ -296,41 +318,39 @@ def quality_verdicts(
     than 30 % of the words lie in runs of 8 words found twice or more; of the
     others, `kept` holds for those within their language's perplexity bound.
     A null text has no words.  `labels` (`doc_id`, `quality` 0 or 1) names
-    the good documents that the model and the bounds come from."""
-    references, good = None, documents
-    if labels is not None:
-        references = stored(
-            labels.where("quality = 1").select(F.col("doc_id").alias("reference_id")).distinct(), "good-documents"
-        )
-        chosen = documents.join(
-            small_side(references), F.col(id_col) == F.col("reference_id"), "left_semi"
-        )
-        if chosen.isEmpty():
-            references = None
-        else:
-            good = chosen
-    model, log_unknown = kneser_ney(stored(count_pairs(good, text_col), "word-pairs"))
-    scores = small_side(stored(perplexities(documents, model, log_unknown, text_col), "perplexities"))
-    measures = stored(
-        measured(documents, id_col, text_col, lang_col).join(scores, F.col("text_hash") == F.col("scored_hash")),
-        "quality-measures",
-    )
-    # One row for each language; the row without one always exists.
-    limits = stored(bands(measures, references), "perplexity-bands")
-    overall = limits.where("band_lang IS NULL").first()
+    the good documents that the model and the bounds come from; a language with
+    few of them is judged by its own documents."""
     failed = (F.col("n_words") < LEAST_WORDS) | (
         100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")
     )
-    most = F.coalesce("most", F.lit(overall["most"]).cast("double"), F.lit(float("inf")))
-    return measures.join(limits, F.col("lang") == F.col("band_lang"), "left").select(
+    measures = stored(
+        measured(documents, id_col, text_col, lang_col).withColumn("base_failed", failed), "quality-measures"
+    )
+    measures = stored(
+        with_references(with_languages(documents, measures, text_col, lang_col), labels), "quality-references"
+    )
+    references = measures.where("reference").select(F.col("text_hash").alias("reference_hash")).distinct()
+    chosen = documents.join(
+        small_side(stored(references, "reference-texts")), text_hash(text_col) == F.col("reference_hash"), "left_semi"
+    )
+    model, log_unknown = kneser_ney(stored(count_pairs(chosen, text_col), "word-pairs"))
+    scores = small_side(stored(perplexities(documents, model, log_unknown, text_col), "perplexities"))
+    scored = stored(measures.join(scores, F.col("text_hash") == F.col("scored_hash")), "quality-scores")
+    bounds = (
+        scored.where("reference")
+        .groupBy(F.col("own_lang").alias("bound_lang"))
+        .agg(F.percentile_approx("log_perplexity", 1 - BEYOND, 10000).alias("most"))
+    )
+    # A language has one row; one without a bound has no text that passes.
+    return scored.join(F.broadcast(bounds), F.col("own_lang").eqNullSafe(F.col("bound_lang")), "left").select(
         "doc_id",
         "n_words",
         "word_chars",
         "n_symbols",
         "n_dup_lines",
         "n_repeat_words",
-        failed.alias("base_failed"),
-        (~failed & (F.col("log_perplexity") <= most)).alias("kept"),
+        "base_failed",
+        (~F.col("base_failed") & F.coalesce(F.col("log_perplexity") <= F.col("most"), F.lit(False))).alias("kept"),
         "log_perplexity",
     )
 

@@ -249,6 +249,19 @@ def test_quality_rejects_known_words_in_senseless_order(spark):
     assert kept >= set(range(200)) and len(kept & set(range(200, 240))) >= 38 and not kept & set(range(240, 280))
 
 
+def test_quality_judges_a_language_without_labels_by_itself(spark):
+    # Made-up words in two scripts; only the first is labelled.
+    pick = random.Random(12)
+    latin, cyrillic = made_up_words(pick, "abcdefghij"), made_up_words(pick, "абвгдежзик")
+    rows = [(i, follow(pick, latin), "en") for i in range(120)] + [(i, follow(pick, cyrillic), "ru") for i in range(120, 180)]
+    rows += [(i, follow(pick, latin), None) for i in range(180, 190)]
+    rows += [(i, " | ".join(pick.sample(made_up_words(pick, "abcdefghij"), 100)), None) for i in range(190, 200)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1) for i in range(120)], "doc_id long, quality int")
+    kept = {r.doc_id for r in quality_verdicts(documents, labels).where("kept").collect()}
+    assert kept >= set(range(180)) and len(kept & set(range(180, 190))) >= 8 and not kept & set(range(190, 200))
+
+
 def test_languages(spark):
     # Made-up syllables stand for two languages.
     pick = random.Random(4)
