@@ -6,7 +6,8 @@ by bisection: as flat as the target entropy asks for, unless a source would
 then be repeated more often than allowed.  The weights are realised under a
 token budget: every source is read in permuted order, pass after pass, until
 its share of the budget is used, and each block of the mix takes an equal
-part of every source's reading."""
+part of every source's reading.  Unless a caller gives a mix of their own, the
+budget is the least that reads every source in full."""
 
 from __future__ import annotations
 
@@ -30,13 +31,18 @@ CHUNK_TOKENS = 50_000
 class Mix:
     """`entropy` is the target as a part of the largest possible entropy;
     `max_repeats` how often a source may be read; `budget_tokens` the size of
-    the mix (None: as many tokens as the documents have)."""
+    the mix (None: as many tokens as the documents have).  `read_all` takes the
+    least budget that reads every source in full instead."""
 
     entropy: float = 0.95
     max_repeats: float = 4.0
     budget_tokens: int | None = None
     blocks: int = 64
     seed: int = 17
+    read_all: bool = False
+
+
+WHOLE = Mix(read_all=True)
 
 
 def word_count(text: Column) -> Column:
@@ -53,6 +59,7 @@ def mixing_exponent(sources: DataFrame, total: int, budget: int, mix: Mix) -> fl
     target = mix.entropy * math.log(n)
     low, high = 0.0, 1.0
     steps = 2**LEVELS
+    budget_share = F.col("least_read") * F.col("z") if mix.read_all else F.lit(budget / total)
     for _ in range(PASSES):
         width = (high - low) / steps
         found = (
@@ -63,11 +70,12 @@ def mixing_exponent(sources: DataFrame, total: int, budget: int, mix: Mix) -> fl
                 F.sum(F.pow("share", "exponent")).alias("z"),
                 F.sum(F.pow("share", "exponent") * F.log("share")).alias("s"),
                 F.max(F.pow("share", F.col("exponent") - 1)).alias("steepest"),
+                F.max(F.pow("share", 1 - F.col("exponent"))).alias("least_read"),
             )
             .select(
                 "exponent",
                 (F.log("z") - F.col("exponent") * F.col("s") / F.col("z")).alias("entropy"),
-                (F.lit(budget / total) * F.col("steepest") / F.col("z")).alias("repeats"),
+                (budget_share * F.col("steepest") / F.col("z")).alias("repeats"),
             )
         )
         # Both fall as the exponent grows: it may rise while the entropy stays
@@ -80,7 +88,7 @@ def mixing_exponent(sources: DataFrame, total: int, budget: int, mix: Mix) -> fl
 
 
 def mix_sources(
-    documents: DataFrame, mix: Mix = Mix(), id_col: str = "doc_id", text_col: str = "text", source_col: str = "source"
+    documents: DataFrame, mix: Mix = WHOLE, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source"
 ) -> DataFrame:
     """The mix as one row per reading of a document: `doc_id`, `source`,
     `pass` (0 for its first reading), `block`, `place` (order inside the
@@ -106,10 +114,15 @@ def mix_sources(
     worded = sources.where("tokens > 0")
     exponent = mixing_exponent(worded, total, budget, mix) if total else 1.0
     raised = F.pow(F.col("tokens") / F.lit(float(total or 1)), F.lit(exponent))
-    norm = worded.agg(F.sum(raised)).first()[0] or 1.0
+    norm, largest = worded.agg(F.sum(raised), F.max("tokens")).first()
+    norm = norm or 1.0
+    if mix.read_all and total:
+        # The largest source has the smallest weight against its share.
+        budget = total * norm * (largest / total) ** (1 - exponent)
     weight = F.when(F.col("tokens") > 0, raised / F.lit(norm)).otherwise(F.lit(0.0))
+    wanted = F.round(weight * budget) if mix.read_all else weight * budget
     plan = sources.select(
-        F.col("source").alias("plan_source"), "tokens", weight.alias("weight"), (weight * budget).alias("wanted")
+        F.col("source").alias("plan_source"), "tokens", weight.alias("weight"), wanted.alias("wanted")
     ).withColumns(
         {
             "passes": F.greatest(F.lit(1), F.ceil(F.col("wanted") / F.greatest("tokens", F.lit(1)))).cast("int"),
@@ -161,9 +174,10 @@ def mix_sources(
     )
 
 
-def mixed_documents(documents: DataFrame, mix: Mix = Mix(), id_col: str = "doc_id") -> DataFrame:
+def mixed_documents(documents: DataFrame, mix: Mix = WHOLE, id_col: str = "doc_id") -> DataFrame:
     """The documents of the mix, columns unchanged: a document appears as
-    often as the mix reads it, and not at all if the budget ends before it.
+    often as the mix reads it, and not at all if a budget set in `mix` ends before
+    it.
     Rows that share an id are mixed as one document."""
     readings = (
         mix_sources(documents.dropDuplicates([id_col]), mix, id_col)

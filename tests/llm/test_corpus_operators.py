@@ -300,3 +300,11 @@ def test_mixing_meets_its_targets(spark):
     read = Counter(r.source for r in mixed)
     assert max(Counter(r.doc_id for r in mixed).values()) == 3 and abs(read["small0"] - 300) <= 1
     assert mixed_documents(documents.limit(0)).count() == 0
+
+
+def test_mixing_reads_every_document_of_a_large_source(spark):
+    rows = [(i, "word " * 20, "big" if i % 3 == 0 else f"small{i % 19}") for i in range(2850)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    read = Counter(r.doc_id for r in mixed_documents(documents).collect())
+    assert len(read) == 2850 and max(read.values()) <= 4
+    assert all(read[i] == 1 for i in range(0, 2850, 3))
