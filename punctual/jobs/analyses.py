@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from punctual.operators.ranking import delay_order
+from punctual.plans import aircraft, routes
 from punctual.plans import analyses as A
 from punctual.session import checkpoint_root
-from punctual.sources.tables import read_flights
+from punctual.sources.tables import read_flights, read_table
 
 
 def completed_flights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -236,3 +237,18 @@ def destination_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 def airport_departure_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departures per origin airport and hour of day, each airport's busiest hour ranked first."""
     return A.airport_departure_hours(read_flights(spark, data_dir))
+
+
+def delay_propagation_by_tail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the inbound arrival delay each aircraft's next departure still carries."""
+    return aircraft.delay_propagation_by_tail(read_table(spark, data_dir, "aircraft_legs"))
+
+
+def best_two_leg_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The least delayed trip with a stopover for every day between the listed airports."""
+    return routes.best_two_leg_trips(read_flights(spark, data_dir))
+
+
+def route_service_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods of unbroken monthly service of every carrier on every route."""
+    return routes.route_service_periods(read_flights(spark, data_dir))

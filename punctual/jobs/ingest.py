@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from punctual.plans import ingest as I
 from punctual.plans.chain import archives_to_ranking as chain
+from punctual.plans.cleaning import clean_flights
+from punctual.plans.yearly import yearly_reports
 from punctual.session import scratch_path
 from punctual.sinks.compact import read_compact, write_compact
 from punctual.sinks.partitioned import read_by_month, write_by_month
@@ -120,3 +122,13 @@ def archives_to_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     out = scratch_path(spark, "archives_to_ranking")
     archives = _archives(spark, data_dir)
     return chain(archives, out, partitions=_decode_partitions(spark, archives))
+
+
+def clean_flight_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the clean flight table and the quarantined records below `output`."""
+    return clean_flights(read_flights(spark, data_dir), output or scratch_path(spark, "clean_flights"))
+
+
+def yearly_report_from_archives(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Turn a folder tree of ZIP archives into yearly CSV reports below `output`."""
+    return yearly_reports(AR.scan_archives(spark, data_dir), output or scratch_path(spark, "yearly_reports"))

@@ -14,6 +14,10 @@ the decoder streams the member line by line and never stages it on disk.
 
 from __future__ import annotations
 
+import re
+
+from pyspark import RDD
+from pyspark.serializers import NoOpSerializer, PairDeserializer, UTF8Deserializer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +25,7 @@ from punctual.functions.archives import base_name, member_name, output_name, wal
 from punctual.functions.rawcsv import csv_fields, field_count, fields_with_at_least, typed_flight_columns
 from punctual.operators.indexing import with_global_index
 from punctual.schema import MIN_RAW_FIELDS
+from punctual.session import file_system
 
 # Per-file outcome of decoding: the file is not a readable ZIP, the ZIP
 # lacks the member named after it, or the member was read.
@@ -32,13 +37,19 @@ LINES_SCHEMA = "path string, status string, line_no bigint, line string"
 
 
 def scan_archives(spark: SparkSession, root: str) -> DataFrame:
-    """Every file below `root`, recursively and with no name filter, as an
-    archive tree.  (Spark's binary file source skips zero-length files and
-    names starting with '_' or '.'.)"""
-    return (
+    """Every file below the folder `root`, recursively, whatever its name or
+    size, as an archive tree.
+
+    Spark's binary file source reads most of them in parallel.  It passes over
+    empty files and over names starting with '_' or '.', so those come from
+    `passed_over_files`."""
+    files, folder = file_system(spark, root)
+    top = files.makeQualified(folder).toString().rstrip("/")
+    listed = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", True)
         .load(root)
+        .where(~F.expr(f"substring(path, {len(top) + 1})").rlike(PASSED_OVER))
         .select(
             "path",
             F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"),
@@ -46,6 +57,55 @@ def scan_archives(spark: SparkSession, root: str) -> DataFrame:
             "content",
         )
     )
+    return listed.unionByName(passed_over_files(spark, root))
+
+
+# Paths below a root that Spark's file sources leave out: a file or folder
+# whose name starts with '_' or '.', or one that is still being copied.
+PASSED_OVER = r"/[._]|\._COPYING_(/|$)"
+
+
+def passed_over_files(spark: SparkSession, root: str) -> DataFrame:
+    """The files below `root` that Spark's binary file source does not list:
+    empty ones and those that `PASSED_OVER` describes.
+
+    The tree is listed through its Hadoop file system.  Contents are read on
+    executors, when a task asks for them; each file with content takes about
+    100 KB of the driver's memory, for the settings its stream carries."""
+    sc = spark.sparkContext
+    jvm, settings = sc._jvm, sc._jsc.hadoopConfiguration()
+    files, folder = file_system(spark, root)
+    skip = len(files.makeQualified(folder).toString().rstrip("/"))
+    task = jvm.org.apache.hadoop.mapreduce.task.TaskAttemptContextImpl(
+        settings, jvm.org.apache.hadoop.mapreduce.TaskAttemptID()
+    )
+    listing, streams = [], jvm.java.util.ArrayList()
+    found = files.listFiles(folder, True)
+    while found.hasNext():
+        status = found.next()
+        path, length = status.getPath(), status.getLen()
+        name = path.toString()
+        if length and not re.search(PASSED_OVER, name[skip:]):
+            continue
+        listing.append((name, status.getModificationTime(), length))
+        if length:
+            paths = sc._gateway.new_array(jvm.org.apache.hadoop.fs.Path, 1)
+            lengths = sc._gateway.new_array(jvm.long, 1)
+            paths[0], lengths[0] = path, length
+            split = jvm.org.apache.hadoop.mapreduce.lib.input.CombineFileSplit(paths, lengths)
+            streams.add(jvm.scala.Tuple2(name, jvm.org.apache.spark.input.PortableDataStream(split, task, 0)))
+    rows = spark.createDataFrame(listing, "path string, modified long, length long").select(
+        "path", F.timestamp_millis("modified").cast("timestamp_ntz").alias("modification_time"), "length"
+    )
+    empty = rows.where("length = 0").withColumn("content", F.lit(b""))
+    if not streams.size():
+        return empty
+    read = RDD(
+        sc._jsc.parallelizePairs(streams, streams.size()), sc, PairDeserializer(UTF8Deserializer(), NoOpSerializer())
+    )
+    contents = spark.createDataFrame(read, "path string, content binary")
+    # The listing was made here, so the driver has room for it.
+    return empty.unionByName(contents.join(F.broadcast(rows), "path"))
 
 
 def archive_member_names(archives: DataFrame) -> DataFrame:
@@ -71,7 +131,6 @@ def archive_lines(
     partitions: int | None = None,
     block_bytes: int = 4 << 20,
     carry: tuple[str, ...] = (),
-    spread_block_lines: int | None = None,
 ) -> DataFrame:
     """Decoded lines of every archive with a per-file status marker.
 
@@ -178,12 +237,7 @@ def archive_lines(
                         if not chunk:
                             break
 
-    decoded = source.mapInArrow(decode, out_schema)
-    if spread_block_lines:
-        n = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        block = F.floor(F.col("line_no") / F.lit(spread_block_lines))
-        decoded = decoded.repartition(n, "path", block)
-    return decoded
+    return source.mapInArrow(decode, out_schema)
 
 
 def _carried(lines: DataFrame) -> list[str]:

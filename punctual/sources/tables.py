@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from punctual.plans.ingest import read_ingested
 from punctual.schema import FLIGHT_COLUMNS, FLIGHT_SCHEMA
+from punctual.session import path_exists
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -23,7 +25,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_flights(spark: SparkSession, data_dir: str, name: str = "flights") -> DataFrame:
-    """The typed flight table of a data folder, columns in fixed order."""
+    """The typed flight table of a data folder, columns in fixed order: its
+    Parquet table, or the compact CSV where an archive ingest wrote to it."""
+    if path_exists(spark, f"{data_dir.rstrip('/')}/_manifest"):
+        return read_ingested(spark, data_dir).select(*FLIGHT_COLUMNS)
     return spark.read.schema(FLIGHT_SCHEMA).parquet(table_path(data_dir, name)).select(*FLIGHT_COLUMNS)
 
 

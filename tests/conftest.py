@@ -44,7 +44,7 @@ def tmp_dir(tmp_path) -> str:
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for table in ("flights", "ontime_lines", "ontime_archives"):
+    for table in ("flights", "ontime_lines", "ontime_archives", "aircraft_legs"):
         path = os.path.join(data_dir, f"{table}.parquet")
         if os.path.exists(path):
             con.sql(f"CREATE VIEW {table} AS SELECT * FROM '{path}'")

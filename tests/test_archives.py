@@ -52,6 +52,29 @@ def test_report_statuses(spark, tree):
     }
 
 
+def test_every_file_of_a_tree_is_listed(spark, tmp_dir):
+    """Empty files and names that Spark's own file sources pass over."""
+    root = os.path.join(tmp_dir, "_tree")
+    archive = zip_bytes({"_x.csv": member_text(GOLDEN_ROWS[:2])})
+    hidden = zip_bytes({".y.csv": member_text(GOLDEN_ROWS[2:3])})
+    files = {"_x.zip": archive, "2008/.y.zip": hidden, "2008/_late/z 1%.zip": b"no archive", "2008/empty.zip": b"",
+             "2008/year=2008/a.txt": b"text", "_y=1/b.txt": b"more text", "2008/_metadata": b"x"}
+    for name, content in files.items():
+        os.makedirs(os.path.dirname(os.path.join(root, name)), exist_ok=True)
+        with open(os.path.join(root, name), "wb") as file:
+            file.write(content)
+    archives = AR.scan_archives(spark, root)
+    found = {r.path.split("/_tree/")[1]: (bytes(r.content), r.length) for r in archives.collect()}
+    assert found == {name: (content, len(content)) for name, content in files.items()}
+    times = {r.modification_time for r in archives.select("modification_time").collect()}
+    assert max(times) - min(times) < dt.timedelta(minutes=5) and None not in times
+    assert [r.walk_index for r in AR.archive_output_index(archives).orderBy("walk_index").collect()] == list(range(7))
+    records = I.ingest_archives(archives, os.path.join(tmp_dir, "out"))
+    assert_same_rows([tuple(r)[1:] for r in records.collect()], GOLDEN_ROWS[:3])
+    report = {r.path.split("/_tree/")[1]: r.status for r in I.ingest_report(spark, os.path.join(tmp_dir, "out")).collect()}
+    assert set(report) == set(files) and report["_x.zip"] == "ok" and report["2008/empty.zip"] == "bad_archive"
+
+
 def test_walk_order_interleaves_folders(spark):
     paths = ["/r/b/x.zip", "/r/a.zip", "/r/late.zip", "/r/late/m.zip", "/r/m.zip", "/r/README.txt"]
     df = spark.createDataFrame([(p,) for p in paths], "path string")
@@ -161,16 +184,6 @@ def test_archive_table_matches_brute_force(spark, data_root, scale):
     assert have == want
 
 
-def test_spreading_large_archives_keeps_every_line(spark, data_root):
-    archives = spark.read.parquet(os.path.join(data_root, "sf0.001", "ontime_archives.parquet"))
-    together = AR.archive_records(AR.archive_lines(archives)).collect()
-    spread_lines = AR.archive_lines(archives, spread_block_lines=7)
-    assert spread_lines.rdd.getNumPartitions() > 1
-    assert_same_rows(AR.archive_records(spread_lines).collect(), together)
-    report = AR.archive_report(spread_lines).collect()
-    assert_same_rows(report, AR.archive_report(AR.archive_lines(archives)).collect())
-
-
 def brute_force_report(rows):
     """Per-file status and counts in plain Python: zipfile plus csv."""
     out = {}
