@@ -3,6 +3,8 @@ and returns its full result."""
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from punctual.llm import (
     language_id,
     licences,
     main_text,
+    manifest,
     near_dedup,
     packing,
     passages,
@@ -72,3 +75,25 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without strings that occur twice."""
     return repeated_strings.without_repeated_strings(read_documents(spark, data_dir)).drop("kept")
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's digest and proof in the Merkle manifest of all sources.
+
+    To show that proofs detect changes, the text of every fifth document is
+    lower-cased before its root is worked out again."""
+    values = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    lowered = F.translate("text", ascii_uppercase, ascii_lowercase)
+    tampered = F.when(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, manifest.row_digest(*values, lowered))
+    found = manifest.merkle_manifest(
+        read_documents(spark, data_dir), manifest.row_digest(*values, F.col("text")), carried={"tampered": tampered}
+    )
+    folded = manifest.folded_root(F.coalesce("tampered", "leaf"), F.col("proof"))
+    return found.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        manifest.proof_digest(F.col("proof")).alias("proof_sha256"),
+        folded.alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
