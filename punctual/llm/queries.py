@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punctual.llm import (
+    alignment,
     exact_dedup,
     language_id,
     licences,
@@ -97,3 +98,8 @@ def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
         manifest.proof_digest(F.col("proof")).alias("proof_sha256"),
         folded.alias("folded_root"),
     ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a byte-level and a piece tokenizer cut every document alike."""
+    return alignment.token_alignment(read_documents(spark, data_dir))
