@@ -12,6 +12,7 @@ from punctual.llm import (
     alignment,
     exact_dedup,
     language_id,
+    language_model,
     licences,
     main_text,
     manifest,
@@ -103,3 +104,13 @@ def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """How a byte-level and a piece tokenizer cut every document alike."""
     return alignment.token_alignment(read_documents(spark, data_dir))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log probability under a model of word pairs learned
+    from nine tenths of them."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(False))
+    found = language_model.language_model_scores(read_documents(spark, data_dir), ~held_out)
+    return found.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
