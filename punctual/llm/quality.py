@@ -1,17 +1,20 @@
-"""Quality rules: word and repetition measures, and perplexity bounds.
-
-Perplexity comes from a modified Kneser-Ney model of word pairs, counted over
-the reference documents: all that are labelled good, and for languages with few
-of them every document that passes the base rules.  The texts are dealt into two halves by their hash, and each half is
-scored by the model of the other, so no text is scored by what it taught.
-
-A text's log probability is a sum over its words and pairs: each word adds its
-own log probability and its back-off, and each pair that the model knows adds
-what it gains over backing off.  The model is therefore one table of hashes and
-values.  It stays distributed and is joined to the texts' words and pairs; only
-a bounded number of the most frequent ones is broadcast.  The reference
-documents' perplexities set an upper bound for each language.  There is no lower
-one: near copies of good texts score low, and repetition has its own measure."""
+"""Quality rules: word and repetition measures, and perplexity bands.
+
+Perplexity comes from a modified Kneser-Ney model of neighbouring word pieces,
+counted over the reference documents: all that are labelled good, and for
+languages with few of them every document that passes the base rules.  Pieces
+of PIECE_BYTES bytes see how words are built and how they follow each other,
+while a corpus holds far fewer different pairs of them than of whole words.
+The texts are dealt into two halves by their hash, and each half is scored by
+the model of the other, so no text is scored by what it taught.
+
+A text's log probability is a sum over its pieces and pairs: each piece adds
+its own log probability and its back-off, and each pair that the model knows
+adds what it gains over backing off.  The model is therefore one table of
+hashes and values.  The most frequent ones, a bounded number, are broadcast as
+a sorted array; what is left of the table stays distributed and is joined to
+the texts' other pieces and pairs.  The reference documents' perplexities set a
+lower and an upper bound for each language."""
 
 from __future__ import annotations
 
@@ -32,9 +35,10 @@ SYMBOLS[list(b"#*$%&|<>")] = True
 REPEAT_WORDS = 8
 LEAST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
-# Words and pairs whose values are broadcast at most.
-FREQUENT_GRAMS = 1 << 20
-# The share of reference documents beyond their bound.
+PIECE_BYTES = 3
+# Pieces and pairs whose values are broadcast at most.
+FREQUENT_GRAMS = 1 << 22
+# The share of reference documents beyond either bound.
 BEYOND = 0.001
 # A language with fewer good documents is judged by all of its documents that
 # pass the base rules.
@@ -50,18 +54,58 @@ def text_hash(text_col: str) -> Column:
     return F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))
 
 
-def half_words(texts: Texts, half: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The words of every text with a mark for its end, as keys whose last bit
-    names the model they belong to, and each key's text."""
+def half_pieces(texts: Texts, half: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The word pieces of every text with a mark for its end, as keys whose
+    last bit names the model they belong to, and each key's text."""
     words = words_of(texts)
-    count = np.diff(words.first)
-    keys = np.insert(words.hash, words.first[1:], np.uint64(0))
-    text = np.repeat(np.arange(len(count)), count + 1)
+    length = words.end - words.start
+    count = -(-length // PIECE_BYTES)
+    start = spans(np.zeros(len(count), np.int64), count) * PIECE_BYTES + np.repeat(words.start, count)
+    left = np.repeat(words.end, count) - start
+    padded = np.append(texts.data, np.zeros(PIECE_BYTES, np.uint8))
+    piece = np.zeros(len(start), np.uint64)
+    for k in range(PIECE_BYTES):
+        piece = piece << np.uint64(8) | padded[start + k] * (left > k)
+    # Whether the word ends with this piece is part of it.
+    piece = piece << np.uint64(1) | (left <= PIECE_BYTES)
+    first = np.concatenate([[0], np.cumsum(count)])[words.first]
+    keys = np.insert(mixed(piece + np.uint64(1)), first[1:], np.uint64(0))
+    text = np.repeat(np.arange(len(texts.rows)), np.diff(first) + 1)
     own = half[text].astype(np.uint64)
     keys = mixed(keys + own + np.uint64(1)) & ~np.uint64(1) | own
     return keys.view(np.int64), text
 
 
+class SortedGrams:
+    """Values of hashed grams in a sorted array, with the places where their
+    leading bits begin."""
+
+    def __init__(self, grams: np.ndarray, values: np.ndarray):
+        grams = grams.view(np.uint64)
+        order = np.argsort(grams)
+        self.grams, self.values = grams[order], values[order].astype(np.float32)
+        bits = max(len(grams).bit_length(), 1)
+        self.shift = np.uint64(64 - bits)
+        self.first = np.searchsorted(self.grams >> self.shift, np.arange(2**bits + 1, dtype=np.uint64)).astype(np.int32)
+
+    def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The wanted grams' values, 0 for those that are not there, and which
+        are."""
+        wanted = wanted.view(np.uint64)
+        value, found = np.zeros(len(wanted)), np.zeros(len(wanted), bool)
+        lead = (wanted >> self.shift).astype(np.int64)
+        place, last = self.first[lead], self.first[lead + 1]
+        pending = np.flatnonzero(place < last)
+        while len(pending):
+            at = place[pending]
+            match = self.grams[at] == wanted[pending]
+            value[pending[match]] = self.values[at[match]]
+            found[pending[match]] = True
+            place[pending] += 1
+            pending = pending[~match & (at + 1 < last[pending])]
+        return value, found
+
+
 def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     second = second.view(np.uint64)
     return (second << np.uint64(17) | second >> np.uint64(47)).view(np.int64) ^ first
@@ -74,14 +118,14 @@ def pair_key(first: Column, second: Column) -> Column:
 
 
 def count_pairs(documents: DataFrame, text_col: str = "text") -> DataFrame:
-    """`first`, `second` and `n`: neighbouring words of all texts, for the
+    """`first`, `second` and `n`: neighbouring pieces of all texts, for the
     model of the half that the text is not in."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             half = 1 - (batch.column(1).to_numpy() & 1)
             for block in text_blocks(batch.column(0), 1 << 23):
-                keys, text = half_words(block, half[block.rows.start : block.rows.stop])
+                keys, text = half_pieces(block, half[block.rows.start : block.rows.stop])
                 at = np.flatnonzero(text[1:] == text[:-1])
                 _, one, n = np.unique(pair_keys(keys[at], keys[at + 1]), return_index=True, return_counts=True)
                 columns = [keys[at[one]], keys[at[one] + 1], n]
@@ -142,7 +186,7 @@ def kneser_ney(pairs: DataFrame) -> tuple[DataFrame, list[float]]:
 
 def perplexities(documents: DataFrame, model: DataFrame, log_unknown: list[float], text_col: str) -> DataFrame:
     """`scored_hash` of every different text and its `log_perplexity`, a mean
-    per word."""
+    per piece."""
     size = F.floor(F.log2("n")).cast("int")
     least, room = 64, FREQUENT_GRAMS
     for power, grams in sorted(model.groupBy(size).count().collect(), reverse=True):
@@ -150,36 +194,34 @@ def perplexities(documents: DataFrame, model: DataFrame, log_unknown: list[float
         if room < 0:
             break
         least = power
-    frequent = model.where(size >= least).select("gram", "value").toArrow().sort_by("gram")
+    frequent = model.where(size >= least).select("gram", "value").toArrow()
     shared = documents.sparkSession.sparkContext.broadcast(
-        (frequent["gram"].to_numpy(), frequent["value"].to_numpy().astype(np.float32))
+        SortedGrams(frequent["gram"].to_numpy(), frequent["value"].to_numpy())
     )
+    # With every gram at hand, those that are not found are in no model.
+    whole = room >= 0
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams, values = shared.value
+        grams = shared.value
         for batch in batches:
             hashes = batch.column(1).to_numpy()
             for block in text_blocks(batch.column(0)):
                 own = hashes[block.rows.start : block.rows.stop]
-                keys, text = half_words(block, own & 1)
+                keys, text = half_pieces(block, own & 1)
                 at = np.flatnonzero(text[1:] == text[:-1])
                 tokens = np.bincount(text, minlength=len(own))
                 keys = np.concatenate([keys, pair_keys(keys[at], keys[at + 1])])
                 text = np.concatenate([text, text[at]])
-                value = np.zeros(len(keys))
-                rare = np.ones(len(keys), bool)
-                if len(grams):
-                    place = np.minimum(np.searchsorted(grams, keys), len(grams) - 1)
-                    rare = grams[place] != keys
-                    value = np.where(rare, 0.0, values[place])
+                value, found = grams.find(keys)
                 known = np.bincount(text, value, len(own)) + tokens * np.where(own & 1, log_unknown[1], log_unknown[0])
+                rare = np.zeros(0, np.int64) if whole else np.flatnonzero(~found)
                 # A text's own row has its hash for a key, which spreads them.
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(np.concatenate([own, own[text[rare]]])),
                         pa.array(np.concatenate([own, keys[rare]])),
-                        pa.array(np.concatenate([tokens, np.zeros(rare.sum(), np.int64)])),
-                        pa.array(np.concatenate([known, np.zeros(rare.sum())])),
+                        pa.array(np.concatenate([tokens, np.zeros(len(rare), np.int64)])),
+                        pa.array(np.concatenate([known, np.zeros(len(rare))])),
                     ],
                     names=["scored_hash", "key", "tokens", "known"],
                 )
@@ -187,13 +229,14 @@ def perplexities(documents: DataFrame, model: DataFrame, log_unknown: list[float
     looked_up = documents.select(text_col, text_hash(text_col)).mapInArrow(
         look_up, "scored_hash long, key long, tokens long, known double"
     )
-    rest = model.where(size < least).select("gram", "value")
+    if whole:
+        looked_up = looked_up.withColumn("value", F.lit(0.0))
+    else:
+        rest = model.where(size < least).select("gram", "value")
+        looked_up = looked_up.join(rest, F.col("key") == F.col("gram"), "left").where("tokens > 0 OR value IS NOT NULL")
     # Equal texts add up to a multiple of both sums.
-    return (
-        looked_up.join(rest, F.col("key") == F.col("gram"), "left")
-        .where("tokens > 0 OR value IS NOT NULL")
-        .groupBy("scored_hash")
-        .agg((-F.sum(F.col("known") + F.coalesce("value", F.lit(0.0))) / F.sum("tokens")).alias("log_perplexity"))
+    return looked_up.groupBy("scored_hash").agg(
+        (-F.sum(F.col("known") + F.coalesce("value", F.lit(0.0))) / F.sum("tokens")).alias("log_perplexity")
     )
 
 
@@ -316,7 +359,7 @@ def quality_verdicts(
 
     `base_failed` marks texts of fewer than 20 words and texts of which more
     than 30 % of the words lie in runs of 8 words found twice or more; of the
-    others, `kept` holds for those within their language's perplexity bound.
+    others, `kept` holds for those within their language's perplexity bounds.
     A null text has no words.  `labels` (`doc_id`, `quality` 0 or 1) names
     the good documents that the model and the bounds come from; a language with
     few of them is judged by its own documents."""
@@ -330,7 +373,7 @@ def quality_verdicts(
         with_references(with_languages(documents, measures, text_col, lang_col), labels), "quality-references"
     )
     references = measures.where("reference").select(F.col("text_hash").alias("reference_hash")).distinct()
-    chosen = documents.join(
+    chosen = documents.select(text_col).join(
         small_side(stored(references, "reference-texts")), text_hash(text_col) == F.col("reference_hash"), "left_semi"
     )
     model, log_unknown = kneser_ney(stored(count_pairs(chosen, text_col), "word-pairs"))
@@ -339,8 +382,9 @@ def quality_verdicts(
     bounds = (
         scored.where("reference")
         .groupBy(F.col("own_lang").alias("bound_lang"))
-        .agg(F.percentile_approx("log_perplexity", 1 - BEYOND, 10000).alias("most"))
+        .agg(F.percentile_approx("log_perplexity", [BEYOND, 1 - BEYOND], 10000).alias("band"))
     )
+    within = F.col("log_perplexity").between(F.col("band")[0], F.col("band")[1])
     # A language has one row; one without a bound has no text that passes.
     return scored.join(F.broadcast(bounds), F.col("own_lang").eqNullSafe(F.col("bound_lang")), "left").select(
         "doc_id",
@@ -350,7 +394,7 @@ def quality_verdicts(
         "n_dup_lines",
         "n_repeat_words",
         "base_failed",
-        (~F.col("base_failed") & F.coalesce(F.col("log_perplexity") <= F.col("most"), F.lit(False))).alias("kept"),
+        (~F.col("base_failed") & F.coalesce(within, F.lit(False))).alias("kept"),
         "log_perplexity",
     )
 

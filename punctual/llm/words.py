@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,9 @@ WHITE[[9, 10, 11, 12, 13, 32]] = True
 # Texts are worked on together up to this many bytes; a longer text is alone.
 BLOCK_BYTES = 1 << 21
 
+# Ranges of at least this many bytes are hashed one by one.
+LONG_BYTES = 256
+
 ODD = 0x9E3779B97F4A7C15
 MASK = (1 << 64) - 1
 
@@ -132,12 +136,20 @@ def word_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndar
         at = start[i:j] - base
         out[i:j] = np.add.reduceat(values, at) * WORD_POWERS.down[at]
         i = j
-    return mixed(out + (end - start).astype(np.uint64))
+    return with_long_ranges(mixed(out + (end - start).astype(np.uint64)), data, start, end)
+
+
+def with_long_ranges(hashes: np.ndarray, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """`hashes` of byte ranges, with long ranges hashed anew by BLAKE2b: sums
+    of powers can be equal for long texts that follow certain patterns."""
+    for i in np.flatnonzero(end - start >= LONG_BYTES).tolist():
+        hashes[i] = int.from_bytes(blake2b(data[start[i] : end[i]], digest_size=8).digest(), "little")
+    return hashes
 
 
 def byte_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Hashes of any byte ranges, equal for equal bytes."""
-    return run_hashes(EVERY_BYTE[data], start, end)
+    return with_long_ranges(run_hashes(EVERY_BYTE[data], start, end), data, start, end)
 
 
 def run_hashes(hashes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:

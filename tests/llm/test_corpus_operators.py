@@ -12,6 +12,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from punctual.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
@@ -225,6 +226,18 @@ def test_quality_measures(spark, documents):
     assert quality_verdicts(documents.limit(0)).count() == 0
 
 
+def test_long_texts_of_a_pattern_stay_apart(spark):
+    """Two made-up words or lines of 1,024 letters that differ everywhere,
+    though sums of powers of an odd base are equal for them."""
+    signs = [bin(i).count("1") % 2 for i in range(1024)]
+    one, other = ("".join("ab"[s ^ flip] for s in signs) for flip in (0, 1))
+    rest = " ".join(map(str, range(19)))
+    rows = [(1, f"{one}\n{other}\n{one} c\n{other} c\n{one}", 0), (2, f"{one} {rest}", 0), (3, f"{other} {rest}", 0)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, reference_hash int").withColumn("lang", F.lit("en"))
+    assert {r.doc_id: r.n_dup_lines for r in quality_verdicts(documents).collect()} == {1: 1, 2: 0, 3: 0}
+    assert [r.n_removed for r in without_repeated_passages(documents).collect()] == [0, 0, 0]
+
+
 def follow(pick: random.Random, words: list[str], n: int = 200) -> str:
     """A made-up text in which each word has only three successors."""
     at, text = pick.randrange(len(words)), []
