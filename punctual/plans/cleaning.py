@@ -27,10 +27,10 @@ def clean_flights(flights: DataFrame, out_dir: str) -> DataFrame:
     what an earlier run left there, and return the clean ones.
 
     Records equal in all cleaned columns are kept once.  A record without a
-    date, carrier or airport goes to the quarantine table as it came, with the
-    missing columns as its `reason`, as often as it came.  Both tables come from one scan and
-    one shuffle: a rejected record is grouped under its own number, which also
-    spreads them, and an accepted one with its repeats."""
+    date, carrier or airport goes to the quarantine table as it came and as
+    often as it came, with the missing columns as its `reason`.  Both tables
+    come from one scan and one shuffle: a rejected record is grouped under its
+    own number, which also spreads them, and an accepted one with its repeats."""
     cleaned = {c: clean_code(F.col(c)) if c in CODES else F.col(c) for c in FLIGHT_COLUMNS}
     missing = F.concat_ws(", ", *(F.when(cleaned[c].isNull(), F.lit(f"no {c}")) for c in REQUIRED))
     judged = flights.select(
