@@ -1,7 +1,7 @@
 """Column expressions used by the operators."""
 
 from punctual.functions.archives import base_name, member_name, output_name, walk_order_key
-from punctual.functions.calendar import departure_hour, month_start, weekday_name
+from punctual.functions.calendar import departure_hour, minute_of_day, month_start, weekday_name
 from punctual.functions.predicates import between_airports, completed, from_airports, not_cancelled
 from punctual.functions.rawcsv import (
     checked_text_columns,
@@ -29,6 +29,7 @@ __all__ = [
     "from_airports",
     "has_bad_value",
     "member_name",
+    "minute_of_day",
     "month_start",
     "not_cancelled",
     "output_name",

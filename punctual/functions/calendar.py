@@ -29,3 +29,9 @@ def departure_hour(clock: Column | str) -> Column:
     c = _col(clock)
     valid = c.between(0, 2400) & ((c % 100) <= 59)
     return F.when(valid, ((c / 100).cast("int") % 24)).cast("int")
+
+
+def minute_of_day(clock: Column | str) -> Column:
+    """Minutes from midnight of an `hhmm` clock time; 2400 is the day's end."""
+    c = _col(clock)
+    return ((c / 100).cast("int") * 60 + c % 100).cast("int")

@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from punctual.operators import effects
 from punctual.operators.ranking import delay_order
-from punctual.plans import aircraft, routes
+from punctual.plans import aircraft, connections, routes
 from punctual.plans import analyses as A
 from punctual.session import checkpoint_root
 from punctual.sources.tables import read_flights, read_table
@@ -252,3 +253,23 @@ def best_two_leg_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_service_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Periods of unbroken monthly service of every carrier on every route."""
     return routes.route_service_periods(read_flights(spark, data_dir))
+
+
+def delay_chain_airports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airports ranked by the delay that starts there and that aircraft carry through their day."""
+    return aircraft.delay_chain_airports(read_table(spark, data_dir, "aircraft_legs"))
+
+
+def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Planned connections at every airport, and how many cancellations and delays broke."""
+    return connections.missed_connections(read_table(spark, data_dir, "aircraft_legs"))
+
+
+def daily_earliest_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The earliest arrival at every airport that each day's flights reach from the listed origins."""
+    return connections.daily_earliest_arrivals(read_table(spark, data_dir, "aircraft_legs"))
+
+
+def delay_by_carrier_and_airport(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrival delay of carriers, origins and destinations, each adjusted for the other two."""
+    return effects.delay_by_carrier_and_airport(read_flights(spark, data_dir))

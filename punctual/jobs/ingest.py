@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from punctual.plans import ingest as I
 from punctual.plans.chain import archives_to_ranking as chain
 from punctual.plans.cleaning import clean_flights
+from punctual.plans.revisions import carrier_delay_revisions as revisions
 from punctual.plans.yearly import yearly_reports
 from punctual.session import scratch_path
 from punctual.sinks.compact import read_compact, write_compact
@@ -132,3 +133,9 @@ def clean_flight_table(spark: SparkSession, data_dir: str, output: str | None =
 def yearly_report_from_archives(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Turn a folder tree of ZIP archives into yearly CSV reports below `output`."""
     return yearly_reports(AR.scan_archives(spark, data_dir), output or scratch_path(spark, "yearly_reports"))
+
+
+def carrier_delay_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each archive that arrived revised the carriers' monthly mean arrival delay."""
+    archives = _archives(spark, data_dir)
+    return revisions(archives, partitions=_decode_partitions(spark, archives))

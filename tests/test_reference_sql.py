@@ -14,7 +14,7 @@ from punctual.jobs import ingest as JI
 from punctual.jobs import network as JN
 from punctual.jobs import publish as JP
 from punctual.operators import graph
-from punctual.plans import aircraft, cleaning, routes
+from punctual.plans import aircraft, cleaning, connections, routes
 from punctual.plans import analyses as A
 from punctual.plans import publish as P
 from punctual.sinks import compact, partitioned
@@ -37,6 +37,8 @@ ANALYSES = [
 
 OTHERS = [
     (J.delay_propagation_by_tail, aircraft.DELAY_PROPAGATION_BY_TAIL_SQL, False),
+    (J.delay_chain_airports, aircraft.DELAY_CHAIN_AIRPORTS_SQL, True),
+    (J.missed_connections, connections.MISSED_CONNECTIONS_SQL, False),
     (J.route_service_periods, routes.ROUTE_SERVICE_PERIODS_SQL, False),
     (JI.clean_flight_table, cleaning.CLEAN_FLIGHT_TABLE_SQL, False),
     (J.carrier_on_time_share, A.CARRIER_ON_TIME_SHARE_SQL, False),
