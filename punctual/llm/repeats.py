@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from punctual.llm.tables import BROADCAST_ROWS, small_side, stored
+from punctual.llm.tables import BROADCAST_ROWS, release, stored
 from punctual.llm.words import Texts, run_hashes, spans, text_blocks
 
 GROUPS = "doc_id long, key long, content long, start long, n long, again boolean"
@@ -202,10 +202,11 @@ def repeated_windows(texts: DataFrame, parse: Parse, keep_first: bool) -> DataFr
     """`doc_id`, `start` and `n`: runs of n windows that occur elsewhere too,
     or with `keep_first` that occur earlier (in a document of a smaller id, or
     before in the same one).  `texts` has the columns `doc_id` and `text`."""
-    groups = stored(find_groups(texts, parse), "window-groups")
-    keys = groups.groupBy("key").agg((F.count("*") + F.max(F.col("again").cast("int"))).alias("n")).where("n > 1")
-    keys = stored(keys.select("key"), "repeated-keys")
-    groups = stored(groups.join(small_side(keys), "key"), "repeated-groups")
+    every = stored(find_groups(texts, parse), "window-groups")
+    keys = every.groupBy("key").agg((F.count("*") + F.max(F.col("again").cast("int"))).alias("n")).where("n > 1")
+    # The keys grow with the corpus: they meet the groups in a shuffle, of any size.
+    groups = stored(every.join(keys.select("key").hint("merge"), "key"), "repeated-groups")
+    release(every)
     place = F.struct("doc_id", "start")
     contents = stored(
         groups.groupBy("key", "content").agg(
@@ -228,7 +229,9 @@ def repeated_windows(texts: DataFrame, parse: Parse, keep_first: bool) -> DataFr
     if keep_first:
         single = single.where(place != F.col("first"))
     single = single.select("doc_id", "start", F.lit(1).cast("long").alias("n"))
-    return stored(joined_runs(whole.select("doc_id", "start", "n").unionByName(single)), "repeats")
+    repeats = stored(joined_runs(whole.select("doc_id", "start", "n").unionByName(single)), "repeats")
+    release(groups, contents, compared, windows)
+    return repeats
 
 
 def covered(start: np.ndarray, n: np.ndarray, window: int, size: int) -> np.ndarray:
