@@ -18,7 +18,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from punctual.llm.components import components
@@ -37,6 +37,8 @@ HUBS = 3
 # Shingles are counted by this many leading bits of their hash.  Counts only
 # order the shingles, so those that share a count cost time, not links.
 COUNT_BITS = 20
+# Words of 64 bits in the parity bitmap of a document's shingles.
+BITMAP_WORDS = 8
 
 
 def shingles(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -165,9 +167,21 @@ def shingle_counts(texts: DataFrame) -> np.ndarray:
     return counts
 
 
+def parity_bitmaps(hashes: np.ndarray, text: np.ndarray, n: int) -> pa.Array:
+    """For each of n texts, which of 512 classes hold an odd number of its
+    different shingles.  Two texts differ in at least as many shingles as
+    their bitmaps in bits."""
+    bits = np.zeros((n, BITMAP_WORDS), np.uint64)
+    word = (hashes >> np.uint64(6)) % np.uint64(BITMAP_WORDS)
+    np.bitwise_xor.at(bits, (text, word.astype(np.int64)), np.uint64(1) << (hashes & np.uint64(63)))
+    ends = np.arange(0, n * BITMAP_WORDS + 1, BITMAP_WORDS)
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(bits.view(np.int64).reshape(-1)))
+
+
 def rarest_shingles(batches: Iterator[pa.RecordBatch], counts: np.ndarray, least: float) -> Iterator[pa.RecordBatch]:
     """Each document's least frequent shingles, as many as it takes to share
-    one with every similar document, with their `place` and its `size`."""
+    one with every similar document, with their `place`, and its `size` and
+    `bitmap`."""
     for batch in batches:
         for rows, hashes, text in distinct_shingles(batch.column("text")):
             order = np.lexsort((hashes, counts[hashes >> np.uint64(64 - COUNT_BITS)], text))
@@ -178,30 +192,44 @@ def rarest_shingles(batches: Iterator[pa.RecordBatch], counts: np.ndarray, least
             own = np.repeat(np.arange(len(rows)), wanted)
             at = spans(first, wanted)
             part = batch.slice(rows.start, len(rows)).select(["doc_id", "root"]).take(pa.array(own))
-            columns = [*part.columns, pa.array(hashes[order[at]].view(np.int64)), pa.array(at - first[own]), pa.array(size[own])]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "root", "shingle", "place", "size"])
+            bitmaps = parity_bitmaps(hashes, text, len(rows)).take(pa.array(own))
+            shingle = pa.array(hashes[order[at]].view(np.int64))
+            columns = [*part.columns, shingle, pa.array(at - first[own]), pa.array(size[own]), bitmaps]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "root", "shingle", "place", "size", "bitmap"])
+
+
+def may_be_similar(a: str, b: str, least: float) -> Column:
+    """Whether documents `a` and `b`, structs of `size`, `place` of a common
+    shingle and `bitmap`, may share enough shingles; `b` is not the larger."""
+    size, size_b = F.col(f"{a}.size"), F.col(f"{b}.size")
+    follow = F.least(size - F.col(f"{a}.place"), size_b - F.col(f"{b}.place"))
+    bits = [F.bit_count(F.col(f"{a}.bitmap")[i].bitwiseXOR(F.col(f"{b}.bitmap")[i])) for i in range(BITMAP_WORDS)]
+    needed = least / (1 + least) * (size + size_b) - 1e-6
+    return (size >= size_b) & (follow >= needed) & (size + size_b - sum(bits[1:], bits[0]) >= 2 * needed)
 
 
 def remaining_links(texts: DataFrame, least: float) -> DataFrame:
     """`a` and `b`: all documents of different groups (`root`) that may be
     similar, as they share a rare shingle and enough shingles may follow."""
     rarest = partial(rarest_shingles, counts=shingle_counts(texts), least=least)
-    rare = stored(texts.mapInArrow(rarest, "doc_id long, root long, shingle long, place long, size long"), "rare-shingles")
+    columns = "doc_id long, root long, shingle long, place long, size long, bitmap array<long>"
+    rare = stored(texts.mapInArrow(rarest, columns), "rare-shingles")
     groups = rare.groupBy("shingle").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most")
-    rare = stored(rare.join(groups, "shingle", "left_semi"), "rare-shingles")
+    document = F.struct("doc_id", "size", "place", "bitmap")
+    rare = stored(rare.join(groups, "shingle", "left_semi").select("shingle", "root", document.alias("a")), "rare-shingles")
     # The smaller of two similar documents has their first common shingle among
     # its very rarest.  The larger one meets the groups of such a shingle first,
-    # so documents of one large group never meet each other.
-    smaller = rare.where(F.col("place") <= (1 - least) / (1 + least) * F.col("size") + 1e-6)
-    groups = smaller.select("shingle", F.col("root").alias("other")).distinct()
-    meeting = rare.join(groups, "shingle").where("root <> other")
-    smaller = smaller.select(F.col("shingle").alias("shingle_b"), *(F.col(c).alias(f"{c}_b") for c in ("doc_id", "root", "place", "size")))
-    possible = F.least(F.col("size") - F.col("place"), F.col("size_b") - F.col("place_b"))
-    needed = least / (1 + least) * (F.col("size") + F.col("size_b")) - 1e-6
+    # so documents of one large group never meet each other, and a group of one
+    # document is met only if that may be similar.
+    smaller = rare.where(F.col("a.place") <= (1 - least) / (1 + least) * F.col("a.size") + 1e-6)
+    smaller = smaller.select("shingle", F.col("root").alias("other"), F.col("a").alias("b"))
+    groups = smaller.groupBy("shingle", "other").agg(F.count("*").alias("n"), F.first("b").alias("only"))
+    meets = (F.col("root") != F.col("other")) & ((F.col("n") > 1) | may_be_similar("a", "only", least))
+    meeting = rare.join(groups, "shingle").where(meets).select("shingle", "other", "a")
     return (
-        meeting.join(smaller, F.expr("shingle = shingle_b AND other = root_b AND size >= size_b"))
-        .where(possible >= needed)
-        .select(F.greatest("doc_id", "doc_id_b").alias("a"), F.least("doc_id", "doc_id_b").alias("b"))
+        meeting.join(smaller, ["shingle", "other"])
+        .where(may_be_similar("a", "b", least))
+        .select(F.greatest("a.doc_id", "b.doc_id").alias("a"), F.least("a.doc_id", "b.doc_id").alias("b"))
         .distinct()
     )
 
